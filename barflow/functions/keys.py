@@ -42,6 +42,6 @@ def hex_to_bigint(hex_text: str | Column) -> Column:
     """Hexadecimal text (up to 16 digits) to a signed 64-bit value; empty or absent gives NULL."""
     h = _col(hex_text)
     unsigned = F.conv(h, 16, 10).cast("decimal(20,0)")
-    signed = F.when(unsigned >= F.lit(2 ** 63).cast("decimal(20,0)"),
-                    unsigned - F.lit(2 ** 64).cast("decimal(20,0)")).otherwise(unsigned)
+    signed = F.when(unsigned >= F.lit(str(2 ** 63)).cast("decimal(20,0)"),
+                    unsigned - F.lit(str(2 ** 64)).cast("decimal(20,0)")).otherwise(unsigned)
     return F.when(h.rlike("^[0-9a-fA-F]{1,16}$"), signed.cast("bigint"))

@@ -91,18 +91,22 @@ def _field_cell(cells: Column, header: Column, field: str) -> Column:
     return F.when(pos > 0, F.try_element_at(cells, pos))
 
 
-def annotate_lines(lines: DataFrame) -> DataFrame:
+def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
     """Current lines with their file header, parsed cells and validity flags.
 
+    With ``current_only=False`` every version present in ``lines`` is treated
+    as its own file (used when specific versions are cleaned on demand).
+
     Adds: ``text`` (no trailing CR), ``header`` (line 0), ``is_data`` (line 3
     on), ``first_copy`` (first of identical lines), ``date``, the five bar
     values, ``line_ok`` and the per-file ``header_ok``, ``valid`` and ``reason``.
     Every window is partitioned by the file's series keys.
     """
-    cur = current_lines(lines).select(*SERIES, "object_key", "version_id", "line_no",
-                                      strip_cr("line").alias("text"))
-    w_file = Window.partitionBy(*SERIES)
-    w_text = Window.partitionBy(*SERIES, "text").orderBy("line_no")
+    source = current_lines(lines) if current_only else lines
+    series = SERIES if current_only else (*SERIES, "version_id")
+    cur = source.select(*SERIES, "object_key", "version_id", "line_no", strip_cr("line").alias("text"))
+    w_file = Window.partitionBy(*series)
+    w_text = Window.partitionBy(*series, "text").orderBy("line_no")
     cur = cur.withColumns({
         "header": F.max(F.when(F.col("line_no") == 0, F.col("text"))).over(w_file),
         "is_data": F.col("line_no") >= FIRST_DATA_LINE,
@@ -128,7 +132,7 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     for field in REQUIRED_FIELDS:
         header_ok = header_ok & (F.array_position(hdr, field) > 1)
     counted = F.col("is_data") & F.col("first_copy")
-    w_date = Window.partitionBy(*SERIES, "date_text")
+    w_date = Window.partitionBy(*series, "date_text")
     cur = cur.withColumns({
         "line_ok": line_ok,
         "header_ok": F.coalesce(header_ok, F.lit(False)),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barflow.operators import cleaning, dataset, indicators as ind, stats
 from barflow.operators.cleaning import FEATURES
 from barflow.plans import features
+from barflow.session import by_series
 from barflow.sources import vendor
 from barflow.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def prices(spark: SparkSession, root: str) -> DataFrame:
 
 def bars(spark: SparkSession, root: str) -> DataFrame:
     """Current bars: latest print per (symbol, date), NaN as NULL."""
-    return vendor.latest_bars(prices(spark, root)).select(*BAR_OUTPUT)
+    return by_series(vendor.latest_bars(prices(spark, root)).select(*BAR_OUTPUT), KEYS)
 
 
 def current_bars(spark: SparkSession, root: str) -> DataFrame:

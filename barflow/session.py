@@ -50,3 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def by_series(df, keys):
+    """Hash-partition rows by series keys into ``spark.sql.shuffle.partitions`` partitions.
+
+    Per-series window stages are CPU-bound while their shuffle is small, so
+    AQE would otherwise coalesce them into very few tasks.  An explicit count
+    keeps one task per shuffle partition; the cluster sizes that setting.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)

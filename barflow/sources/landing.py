@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.keys import trusted_key
+from barflow.session import by_series
 from barflow.functions.parsing import DECIMAL_PATTERN, parse_decimal, parse_iso_date, parse_whole, strip_cr
 
 SERIES = ("snapshot_date", "ticker")
@@ -26,6 +27,8 @@ SERIES = ("snapshot_date", "ticker")
 REQUIRED_FIELDS = ("Close", "High", "Low", "Open", "Volume")
 FIELD_COLUMNS = {"Open": "open", "High": "high", "Low": "low", "Close": "close", "Volume": "volume"}
 FIRST_DATA_LINE = 3
+# A line whose cells after the first are each empty or a decimal number.
+CELLS_AFTER_FIRST_PATTERN = "^[^,]*(,(" + DECIMAL_PATTERN.strip("^$") + ")?)*$"
 
 
 def version_summary(lines: DataFrame) -> DataFrame:
@@ -102,8 +105,8 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
     values, ``line_ok`` and the per-file ``header_ok``, ``valid`` and ``reason``.
     Every window is partitioned by the file's series keys.
     """
-    source = current_lines(lines) if current_only else lines
     series = SERIES if current_only else (*SERIES, "version_id")
+    source = by_series(current_lines(lines) if current_only else lines, series)
     cur = source.select(*SERIES, "object_key", "version_id", "line_no", strip_cr("line").alias("text"))
     w_file = Window.partitionBy(*series)
     w_text = Window.partitionBy(*series, "text").orderBy("line_no")
@@ -123,8 +126,7 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
         "date": parse_iso_date(date_text),
         **{c: (parse_whole(v) if c == "volume" else parse_decimal(v)) for c, v in values.items()},
     })
-    numbers_ok = F.forall(F.slice(cells, 2, F.greatest(F.size(cells) - 1, F.lit(1))),
-                          lambda c: (c == "") | c.rlike(DECIMAL_PATTERN))
+    numbers_ok = F.col("text").rlike(CELLS_AFTER_FIRST_PATTERN)
     vol_cell = values["volume"]
     line_ok = (F.col("date").isNotNull() & (F.size(cells) == F.size(hdr)) & numbers_ok
                & ((vol_cell == "") | F.col("volume").isNotNull()))

@@ -101,6 +101,28 @@ def wilder_average(df: DataFrame, cols: Sequence[str] = ("gain", "loss"), period
     return df.drop(rn, decay)
 
 
+def ema_terms(x: Column, rn: Column, prev_rn: Column, spans: Sequence[int], prefix: str,
+              tag: str) -> tuple[dict[str, Column], tuple[str, str, dict[str, tuple[Column, str]]]]:
+    """Decay columns and one recurrence group for exponential averages of ``x``.
+
+    ``rn`` is the row number and ``prev_rn`` the row number of the previous
+    present value.  All spans share the blocks of the slowest one: per row the
+    decay ``ln(1 + alpha/(1-alpha)^g)`` grows with alpha, so history fades at
+    least as fast for every faster span.
+    """
+    later = x.isNotNull() & prev_rn.isNotNull()
+    gap = (rn - prev_rn).cast("double")
+    decays, terms = {}, {}
+    for s in spans:
+        a = 2.0 / (s + 1)
+        k = F.pow(F.lit(1.0 - a), gap)
+        d = f"__{tag}_decay_{s}"
+        decays[d] = F.when(later, F.log(k + a) - gap * F.lit(math.log(1.0 - a))).otherwise(F.lit(0.0))
+        terms[f"{prefix}_{s}"] = (F.when(later, F.lit(a) * x / (k + a)).when(x.isNotNull(), x), d)
+    slowest = f"__{tag}_decay_{max(spans)}"
+    return decays, (tag, slowest, terms)
+
+
 def ema(df: DataFrame, col: str = "close", spans: Sequence[int] = (5, 15, 30),
         keys: Sequence[str] = ("symbol",), order: str = "date", prefix: str = "ema") -> DataFrame:
     """Exponential moving averages with ``alpha = 2 / (span + 1)``, no warm-up, gaps bridged.
@@ -114,21 +136,12 @@ def ema(df: DataFrame, col: str = "close", spans: Sequence[int] = (5, 15, 30),
     rn, prev_rn = f"__ema_rn_{col}", f"__ema_prev_{col}"
     df = df.withColumn(rn, F.row_number().over(w))
     df = df.withColumn(prev_rn, F.last(F.when(x.isNotNull(), F.col(rn)), True).over(w.rowsBetween(UNBOUNDED, -1)))
-    later = x.isNotNull() & F.col(prev_rn).isNotNull()
-    gap = (F.col(rn) - F.col(prev_rn)).cast("double")
-    decays, groups = {}, []
-    for s in spans:
-        a = 2.0 / (s + 1)
-        k = F.pow(F.lit(1.0 - a), gap)
-        d = f"__ema_decay_{col}_{s}"
-        decays[d] = F.sum(F.when(later, F.log(k + a) - gap * F.lit(math.log(1.0 - a))).otherwise(F.lit(0.0))).over(_running(w))
-        u = F.when(later, F.lit(a) * x / (k + a)).when(x.isNotNull(), x)
-        groups.append((f"ema_{col}_{s}", d, {f"{prefix}_{s}": u}))
-    df = df.withColumns(decays)
-    df = linear_recurrences(df, keys, order, groups)
+    steps, group = ema_terms(x, F.col(rn), F.col(prev_rn), spans, prefix, f"ema_{col}")
+    df = df.withColumns({d: F.sum(e).over(_running(w)) for d, e in steps.items()})
+    df = linear_recurrences(df, keys, order, [group])
     seen = x.isNotNull() | F.col(prev_rn).isNotNull()
     df = df.withColumns({f"{prefix}_{s}": F.when(seen, F.col(f"{prefix}_{s}")) for s in spans})
-    return df.drop(rn, prev_rn, *decays)
+    return df.drop(rn, prev_rn, *steps)
 
 
 def rsi(df: DataFrame, col: str = "close", period: int = 14, out: str = "rsi",

@@ -37,9 +37,10 @@ def parse_decimal(c: str | Column) -> Column:
 def parse_whole(c: str | Column) -> Column:
     """A whole number to bigint: ``123400`` and ``123400.0`` give 123400; fractions give NULL."""
     c = _col(c)
-    d = parse_decimal(c)
+    d = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    whole = F.when(d == F.floor(d), d)
     return (F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
-            .when(d.isNotNull() & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("bigint")))
+            .otherwise(F.when(F.abs(whole) < F.lit(9.2e18), whole.cast("bigint"))))
 
 
 def parse_iso_date(c: str | Column) -> Column:

@@ -89,11 +89,6 @@ def parse_dates(lines: DataFrame) -> DataFrame:
             .withColumn("date", parse_iso_date("date_text")))
 
 
-def _field_cell(cells: Column, header: Column, field: str) -> Column:
-    pos = F.array_position(header, field).cast("int")
-    return F.when(pos > 0, F.try_element_at(cells, pos))
-
-
 def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
     """Current lines with their file header, parsed cells and validity flags.
 
@@ -103,43 +98,54 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
     Adds: ``text`` (no trailing CR), ``header`` (line 0), ``is_data`` (line 3
     on), ``first_copy`` (first of identical lines), ``date``, the five bar
     values, ``line_ok`` and the per-file ``header_ok``, ``valid`` and ``reason``.
-    Every window is partitioned by the file's series keys.
+
+    Three window passes, all partitioned by the file's series keys: the
+    header; then, per (file, date text) ordered by text, the first copy of
+    identical lines and whether two different lines share a date; then the
+    per-file verdict.  Cell strings are cut out once before the second pass
+    and parsed after it, so every expression is evaluated once per line.
     """
-    series = SERIES if current_only else (*SERIES, "version_id")
+    series = list(SERIES if current_only else (*SERIES, "version_id"))
     source = by_series(current_lines(lines) if current_only else lines, series)
     cur = source.select(*SERIES, "object_key", "version_id", "line_no", strip_cr("line").alias("text"))
     w_file = Window.partitionBy(*series)
-    w_text = Window.partitionBy(*series, "text").orderBy("line_no")
-    cur = cur.withColumns({
-        "header": F.max(F.when(F.col("line_no") == 0, F.col("text"))).over(w_file),
-        "is_data": F.col("line_no") >= FIRST_DATA_LINE,
-        "first_copy": F.row_number().over(w_text) == 1,
-    })
+    cur = cur.withColumn("header", F.max(F.when(F.col("line_no") == 0, F.col("text"))).over(w_file))
+
     cells = F.split("text", ",", -1)
     hdr = F.split("header", ",", -1)
-    cur = cur.withColumns({"__cells": cells, "__hdr": hdr})
-    cells, hdr = F.col("__cells"), F.col("__hdr")
-    date_text = cells[0]
-    values = {col: _field_cell(cells, hdr, field) for field, col in FIELD_COLUMNS.items()}
-    cur = cur.withColumns({
-        "date_text": date_text,
-        "date": parse_iso_date(date_text),
-        **{c: (parse_whole(v) if c == "volume" else parse_decimal(v)) for c, v in values.items()},
-    })
-    numbers_ok = F.col("text").rlike(CELLS_AFTER_FIRST_PATTERN)
-    vol_cell = values["volume"]
-    line_ok = (F.col("date").isNotNull() & (F.size(cells) == F.size(hdr)) & numbers_ok
-               & ((vol_cell == "") | F.col("volume").isNotNull()))
     header_ok = hdr[0] == "Price"
     for field in REQUIRED_FIELDS:
         header_ok = header_ok & (F.array_position(hdr, field) > 1)
-    counted = F.col("is_data") & F.col("first_copy")
-    w_date = Window.partitionBy(*series, "date_text")
-    cur = cur.withColumns({
-        "line_ok": line_ok,
+    cut = {
+        "is_data": F.col("line_no") >= FIRST_DATA_LINE,
+        "date_text": cells[0],
+        "__n_cells": F.size(cells) == F.size(hdr),
+        "__numbers_ok": F.col("text").rlike(CELLS_AFTER_FIRST_PATTERN),
         "header_ok": F.coalesce(header_ok, F.lit(False)),
-        "__dup_date": F.count(F.when(counted, F.lit(1))).over(w_date) > 1,
+    }
+    for field, col in FIELD_COLUMNS.items():
+        pos = F.array_position(hdr, field).cast("int")
+        cut[f"__cell_{col}"] = F.when(pos > 0, F.try_element_at(cells, pos))
+    cur = cur.withColumns(cut)
+
+    w_date = Window.partitionBy(*series, "date_text").orderBy("text", "line_no")
+    w_date_all = w_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    data_text = F.when(F.col("is_data"), F.col("text"))
+    cur = cur.withColumns({
+        "first_copy": F.coalesce(F.lag("text").over(w_date) != F.col("text"), F.lit(True)),
+        "__dup_date": F.min(data_text).over(w_date_all) != F.max(data_text).over(w_date_all),
     })
+
+    cur = cur.withColumns({
+        "date": parse_iso_date("date_text"),
+        **{c: parse_decimal(f"__cell_{c}") for c in ("open", "high", "low", "close")},
+        "volume": parse_whole("__cell_volume"),
+    })
+    vol_cell = F.col("__cell_volume")
+    line_ok = (F.col("date").isNotNull() & F.col("__n_cells") & F.col("__numbers_ok")
+               & (vol_cell.isNull() | (vol_cell == "") | F.col("volume").isNotNull()))
+    counted = F.col("is_data") & F.col("first_copy")
+    cur = cur.withColumn("line_ok", line_ok)
     bad_line = F.max(F.when(counted & ~F.col("line_ok"), F.lit(1)).otherwise(F.lit(0))).over(w_file) > 0
     dup_date = F.max(F.when(counted & F.col("__dup_date"), F.lit(1)).otherwise(F.lit(0))).over(w_file) > 0
     cur = cur.withColumns({"__bad_line": bad_line, "__dup_any": dup_date})
@@ -147,7 +153,8 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
               .when(F.col("__bad_line"), F.lit("a bar line has a bad date, cell count or number"))
               .when(F.col("__dup_any"), F.lit("a date appears on two different lines")))
     return cur.withColumns({"reason": reason, "valid": reason.isNull()}).drop(
-        "__cells", "__hdr", "__dup_date", "__bad_line", "__dup_any")
+        "__n_cells", "__numbers_ok", "__dup_date", "__bad_line", "__dup_any",
+        *[f"__cell_{c}" for c in FIELD_COLUMNS.values()])
 
 
 def landed_bars(annotated: DataFrame) -> DataFrame:

@@ -32,6 +32,10 @@ BARS_AS_OF = BARS.replace("FROM daily_prices)",
 SELECT symbol, date, open, high, low, close, volume, updated_at FROM bars
 """
 
+PRICE_STREAM_UPSERT = BARS + """
+SELECT symbol, date, open, high, low, close, volume, updated_at FROM bars
+"""
+
 BAR_REVISIONS = """
 WITH d AS (SELECT DISTINCT symbol, date, updated_at, open, high, low, close, volume FROM daily_prices),
 l AS (SELECT *, lag(updated_at) OVER w AS pu, lag(open) OVER w AS po, lag(high) OVER w AS ph,
@@ -241,7 +245,7 @@ WHERE corr >= 0.99 AND list_position(['open', 'high', 'low', 'close'], col_a)
                      < list_position(['open', 'high', 'low', 'close'], col_b)
 """
 
-FEATURES = BARS.replace("WITH p AS", "WITH RECURSIVE p AS", 1) + """,
+FEATURES_BODY = """
 b AS (SELECT symbol, date, open, high, low, close, volume,
              row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn,
              close - lag(close) OVER (PARTITION BY symbol ORDER BY date) AS delta
@@ -285,6 +289,8 @@ feat AS (SELECT symbol, date, open, high, low, close, """ + _pct("fc", "pfc") +
       FROM g)
 """
 
+FEATURES = BARS.replace("WITH p AS", "WITH RECURSIVE p AS", 1) + "," + FEATURES_BODY
+
 _FEATURE_LIST = ("close, variation_pct, sma_5, sma_15, sma_30, ema_5, ema_15, ema_30, rsi, volume, "
                  "vol_variation_pct, vol_variation_pct_10, day_of_week_num, month_num")
 _ALL_PRESENT = " AND ".join(f"{c.strip()} IS NOT NULL" for c in _FEATURE_LIST.split(","))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -44,11 +45,16 @@ def _same(a, b, rel=1e-7, abs_=1e-9) -> bool:
         if math.isinf(a) or math.isinf(b):
             return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "date") and hasattr(b, "date") and type(a) is not type(b):
-        return pd.Timestamp(a).tz_localize(None) == pd.Timestamp(b).tz_localize(None)
+    if isinstance(a, (dt.date, pd.Timestamp)) and isinstance(b, (dt.date, pd.Timestamp)):
+        return _instant(a) == _instant(b)
     return a == b
 
 
+def _instant(v) -> pd.Timestamp:
+    t = pd.Timestamp(v)
+    return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
+
+
 def to_pandas(df) -> pd.DataFrame:
     return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
 

@@ -6,7 +6,7 @@ statements reuse the row-by-row recursive feature SQL with the file's
 ``(ticker, snapshot_date)`` as the series key.
 """
 
-from barflow.plans.market_sql import FEATURES_BODY
+from barflow.plans.market_sql import FEATURES_BODY, samples_sql
 
 _DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _CELLS = r"[^,]*(,(" + _DEC + r")?)*"
@@ -107,6 +107,16 @@ trusted AS (SELECT CAST(split_part(symbol, chr(31), 2) AS DATE) AS snapshot_date
 
 LANDING_TO_TRUSTED = _TRUSTED + "SELECT * FROM trusted"
 
+_LANDING_FEATURES = FILES + """,
+bars AS (SELECT ticker || chr(31) || CAST(snapshot_date AS VARCHAR) AS symbol, date, open, high, low, close, volume
+         FROM vbars),""" + FEATURES_BODY
+
+TRAINING_DATASET = f"""
+SELECT CAST(split_part(symbol, chr(31), 2) AS DATE) AS snapshot_date, split_part(symbol, chr(31), 1) AS ticker,
+       date, sample_id, x, y, split
+FROM ({samples_sql(False, source=_LANDING_FEATURES)}) t
+"""
+
 LATEST_TRUSTED_PER_TICKER = _TRUSTED + """
 SELECT t.ticker, t.snapshot_date, t.date, t.close, t.variation_pct, t.sma_5, t.sma_15, t.sma_30, t.ema_5, t.ema_15,
        t.ema_30, t.rsi, t.volume, t.vol_variation_pct, t.vol_variation_pct_10, t.day_of_week_num, t.month_num

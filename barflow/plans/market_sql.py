@@ -329,3 +329,38 @@ SELECT symbol, CAST(rn - 16 AS BIGINT) AS sample_id,
        CASE WHEN rn - 16 < floor(0.8 * (m - 15)) THEN 'train' ELSE 'test' END AS split
 FROM k WHERE rn > 15
 """
+
+_FEATURE_NAMES = [c.strip() for c in _FEATURE_LIST.split(",")]
+
+FEATURE_TARGET_SPLIT = FEATURES + f"""
+SELECT symbol, date, [{", ".join(f"CAST({c} AS DOUBLE)" for c in _FEATURE_NAMES)}] AS features,
+       CAST(close AS DOUBLE) AS target
+FROM feat WHERE {_ALL_PRESENT}
+"""
+
+
+def samples_sql(train_fit: bool, with_split: bool = True, source: str | None = None) -> str:
+    """Samples over ``kept`` rows; ``source`` replaces the vendor-bar feature CTEs that define ``feat``."""
+    fit = "CASE WHEN rn <= floor(0.8 * greatest(m - 15, 0)) + 15 THEN {c} END" if train_fit else "{c}"
+    scaled = []
+    for c in _FEATURE_NAMES:
+        lo = f"min({fit.format(c=f'CAST({c} AS DOUBLE)')}) OVER s"
+        hi = f"max({fit.format(c=f'CAST({c} AS DOUBLE)')}) OVER s"
+        scaled.append(f"CAST(CASE WHEN {hi} = {lo} THEN 0.0 ELSE (CAST({c} AS DOUBLE) - {lo}) / ({hi} - {lo}) END AS FLOAT)")
+    split = (", CASE WHEN rn - 16 < floor(0.8 * (m - 15)) THEN 'train' ELSE 'test' END AS split"
+             if with_split else "")
+    kept = _KEPT if source is None else source + _KEPT[len(FEATURES):]
+    return kept + f""",
+k AS (SELECT kept.*, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn,
+             count(*) OVER (PARTITION BY symbol) AS m FROM kept),
+sc AS (SELECT symbol, date, rn, m, [{", ".join(scaled)}] AS vec FROM k WINDOW s AS (PARTITION BY symbol)),
+sw AS (SELECT symbol, date, rn, m, vec[1] AS y,
+              list(vec) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 15 PRECEDING AND 1 PRECEDING) AS x
+       FROM sc)
+SELECT symbol, date, CAST(rn - 16 AS BIGINT) AS sample_id, x, y{split} FROM sw WHERE rn > 15
+"""
+
+
+SEQUENCE_WINDOWS = samples_sql(False, with_split=False)
+MODEL_DATASET = samples_sql(False)
+MODEL_DATASET_TRAIN_FIT = samples_sql(True)

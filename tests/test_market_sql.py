@@ -34,6 +34,10 @@ CASES = {
     "minmax_scale": SYMBOL_DATE,
     "scale_target": SYMBOL_DATE,
     "chrono_split": ("symbol", "sample_id"),
+    "feature_target_split": SYMBOL_DATE,
+    "sequence_windows": ("symbol", "sample_id"),
+    "model_dataset": ("symbol", "sample_id"),
+    "model_dataset_train_fit": ("symbol", "sample_id"),
     "column_profile": ("column_name",),
     "describe_columns": ("symbol", "column_name"),
     "quartiles": ("symbol",),

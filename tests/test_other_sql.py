@@ -27,6 +27,7 @@ CASES = {
     "landing_to_trusted": (landing_jobs, landing_sql, ("snapshot_date", "ticker", "date")),
     "latest_trusted_per_ticker": (landing_jobs, landing_sql, ("ticker", "date")),
     "series_exploration": (landing_jobs, landing_sql, ("snapshot_date", "ticker")),
+    "training_dataset": (landing_jobs, landing_sql, ("snapshot_date", "ticker", "sample_id")),
 }
 
 

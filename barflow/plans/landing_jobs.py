@@ -68,17 +68,21 @@ def run_landing_to_trusted(spark: SparkSession, root: str, out: str) -> DataFram
     """Clean every current landed file, write the trusted table and the status table below ``out``.
 
     Returns the status table: 200 or 500 with a reason per current file.  A
-    rerun replaces each file's earlier output partition.
+    rerun replaces each file's earlier output partition.  The annotated lines
+    feed both the features and the status, so they are cached for the run.
     """
-    ann = landing.annotate_lines(landing_lines(spark, root))
-    rows = _trusted_with_version(landing.valid_bars(ann))
-    trusted.write_trusted_rows(rows, out)
-    counts = trusted.read_trusted_rows(spark, out).groupBy(*SERIES, "version_id").agg(
-        F.count(F.lit(1)).alias("trusted_rows"))
-    status = (landing.file_status(ann).join(counts, [*SERIES, "version_id"], "left")
-              .withColumn("trusted_rows", F.coalesce("trusted_rows", F.lit(0)))
-              .withColumn("landed_at", F.lit(None).cast("timestamp")))
-    trusted.write_status(status, f"{out}/status")
+    ann = landing.annotate_lines(landing_lines(spark, root)).persist()
+    try:
+        rows = _trusted_with_version(landing.valid_bars(ann))
+        trusted.write_trusted_rows(rows, out)
+        counts = trusted.read_trusted_rows(spark, out).groupBy(*SERIES, "version_id").agg(
+            F.count(F.lit(1)).alias("trusted_rows"))
+        status = (landing.file_status(ann).join(counts, [*SERIES, "version_id"], "left")
+                  .withColumn("trusted_rows", F.coalesce("trusted_rows", F.lit(0)))
+                  .withColumn("landed_at", F.lit(None).cast("timestamp")))
+        trusted.write_status(status, f"{out}/status")
+    finally:
+        ann.unpersist()
     return spark.read.schema(trusted.STATUS_SCHEMA).parquet(f"{out}/status")
 
 

@@ -151,48 +151,59 @@ def return_density(df: DataFrame, col: str = "log_ret", grid: int = 200, bins: i
                         "__lo": F.min(x).over(whole), "__hi": F.max(x).over(whole)})
           .where((F.col("__n") >= 2) & (F.col("__s") > 0)))
     h = F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))
-    df = df.withColumn("__h", h).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
-    g = F.col("__lo") + F.col("point") * (F.col("__hi") - F.col("__lo")) / F.lit(float(grid - 1))
-    df = df.withColumn("x", g)
-    z = (F.col("x") - x) / F.col("__h")
-    agg = df.groupBy(*keys, "point", "x", "__n", "__h", "__lo", "__hi").agg(F.sum(F.exp(-0.5 * z * z)).alias("__k"))
+    df = df.withColumn("__h", h).withColumn("__point", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+    g = F.col("__lo") + F.col("__point") * (F.col("__hi") - F.col("__lo")) / F.lit(float(grid - 1))
+    df = df.withColumn("__gx", g)
+    z = (F.col("__gx") - x) / F.col("__h")
+    agg = df.groupBy(*keys, "__point", "__gx", "__n", "__h", "__lo", "__hi").agg(
+        F.sum(F.exp(-0.5 * z * z)).alias("__k"))
     density = F.col("__k") / (F.col("__n") * F.col("__h") * F.lit(math.sqrt(2 * math.pi)))
-    return agg.select(*keys, F.col("point").cast("int").alias("point"), "x", density.alias("density"),
+    return agg.select(*keys, F.col("__point").cast("int").alias("point"), F.col("__gx").alias("x"),
+                      density.alias("density"),
                       (density * F.col("__n") * (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))).alias("scaled"))
 
 
-def _pair_corr(a: str, b: str) -> dict[str, Column]:
-    ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-    return {
-        "n": F.regr_count(ya, xb), "sxy": F.regr_sxy(ya, xb),
-        "sxx": F.regr_sxx(ya, xb), "syy": F.regr_syy(ya, xb),
-    }
-
-
 def correlation_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` per series (``len(cols)²`` rows).
 
     Each pair uses the rows where both are present; NULL with fewer than 2 such
-    rows or zero variance.  Built from ``regr_*`` sums in one grouped
-    aggregation, so a constant column never divides by zero.
+    rows or zero variance.  Values are first centred by their series mean (a
+    whole-partition window, no extra exchange); covariance does not depend on
+    the shift, and centring keeps the plain sums well conditioned.  Each row is
+    then expanded into its fixed set of column pairs (``k(k+1)/2``, independent
+    of the data) and one narrow grouped aggregation of simple sums per
+    (series, pair) follows, with partial aggregation before the shuffle.  Zero
+    variance is decided exactly with min = max over the pair's rows, so a
+    constant column gives NULL rather than rounding noise.
     """
     cols = list(cols)
-    aggs, names = [], {}
+    whole = Window.partitionBy(*keys)
+    centred = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).withColumns(
+        {f"__z_{c}": F.col(c) - F.avg(c).over(whole) for c in cols})
+    pairs = []
     for i, a in enumerate(cols):
         for b in cols[i:]:
-            tag = f"__{i}_{cols.index(b)}"
-            for stat, expr in _pair_corr(a, b).items():
-                aggs.append(expr.alias(f"{tag}_{stat}"))
-            names[(a, b)] = names[(b, a)] = tag
-    agg = df.groupBy(*keys).agg(*aggs)
-
-    def corr(tag: str) -> Column:
-        n, sxy, sxx, syy = (F.col(f"{tag}_{s}") for s in ("n", "sxy", "sxx", "syy"))
-        return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-
-    rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr(names[(a, b)]).alias("corr"))
-            for a in cols for b in cols]
-    return agg.select(*keys, F.inline(F.array(*rows)))
+            pairs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                  F.col(a).alias("va"), F.col(b).alias("vb"),
+                                  F.col(f"__z_{a}").alias("za"), F.col(f"__z_{b}").alias("zb")))
+    long = centred.select(*keys, F.inline(F.array(*pairs)))
+    both = F.col("va").isNotNull() & F.col("vb").isNotNull()
+    za, zb = F.when(both, F.col("za")), F.when(both, F.col("zb"))
+    va, vb = F.when(both, F.col("va")), F.when(both, F.col("vb"))
+    agg = long.groupBy(*keys, "a", "b").agg(
+        F.count_if(both).alias("n"), F.sum(za).alias("sa"), F.sum(zb).alias("sb"), F.sum(za * zb).alias("sab"),
+        F.sum(za * za).alias("saa"), F.sum(zb * zb).alias("sbb"),
+        (F.min(va) < F.max(va)).alias("vary_a"), (F.min(vb) < F.max(vb)).alias("vary_b"))
+    n = F.col("n").cast("double")
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    ok = (F.col("n") >= 2) & F.col("vary_a") & F.col("vary_b") & (sxx > 0) & (syy > 0)
+    value = F.when(ok, F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
+    forward = F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), value.alias("corr"))
+    backward = F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), value.alias("corr"))
+    mirrored = F.when(F.col("a") == F.col("b"), F.array(forward)).otherwise(F.array(forward, backward))
+    return agg.select(*keys, F.inline(mirrored))
 
 
 def redundant_pairs(corr: DataFrame, cols: Sequence[str], threshold: float = 0.99) -> DataFrame:

@@ -72,9 +72,12 @@ def bar_revisions(prices: DataFrame) -> DataFrame:
     """Every reprint of a bar whose values differ from the print it replaced.
 
     Prints are ordered by ``updated_at`` within (symbol, date).  Exact copies
-    compare equal to each other, so they never appear as revisions.  NaN equals
-    NaN and NULL equals NULL in the comparison.
+    are collapsed first by an aggregation on (symbol, date, updated_at), which
+    combines them map-side, so a bar copied many times never reaches the
+    window as one large group.  NaN equals NaN and NULL equals NULL in the
+    comparison.
     """
+    prices = prices.groupBy("symbol", "date", "updated_at").agg(*[F.first(c).alias(c) for c in BAR_COLUMNS])
     w = Window.partitionBy("symbol", "date").orderBy("updated_at")
     prev = {c: F.lag(c).over(w) for c in (*BAR_COLUMNS, "updated_at")}
     changed = None

@@ -117,3 +117,25 @@ def read_landing_files(spark, root: str) -> DataFrame:
         F.concat(F.lit("landing/"), "folder", F.lit("/"), "name").alias("object_key"),
         F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")
     ).select("object_key", F.col("line_no").cast("int").alias("line_no"), "line")
+
+
+def landed_lines(spark, root: str) -> DataFrame:
+    """Landing files below ``root`` as landed lines, ready for the cleaner.
+
+    Columns as in the stored line table: version_id (a hash of the file path
+    and its modification time, so a rewrite is a new version), object_key,
+    ticker and snapshot_date from the key, landed_at (the file's modification
+    time), line_no and line.
+    """
+    files = (spark.read.schema("value string, folder string, name string").text(root, wholetext=True)
+             .select("value", "folder", "name", F.col("_metadata.file_path").alias("__path"),
+                     F.col("_metadata.file_modification_time").alias("landed_at")))
+    key = F.concat(F.lit("landing/"), "folder", F.lit("/"), "name")
+    body = F.regexp_replace("value", "\n$", "")
+    return files.select(
+        F.xxhash64("__path", "landed_at").alias("version_id"), key.alias("object_key"),
+        F.regexp_extract("name", r"^raw_(.*)\.csv$", 1).alias("ticker"),
+        F.to_date("folder", "dd-MM-yyyy").alias("snapshot_date"), "landed_at",
+        F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"),
+    ).select("version_id", "object_key", "ticker", "snapshot_date", "landed_at",
+             F.col("line_no").cast("int").alias("line_no"), "line")

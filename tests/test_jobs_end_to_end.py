@@ -91,3 +91,26 @@ def test_dedup_counts_every_delivery(spark):
     dedup = event_jobs.arrival_event_dedup(spark, root)
     total = read_table(spark, root, "arrival_events").count()
     assert sum(r.deliveries for r in dedup.collect()) == total
+
+
+def test_extraction_files_feed_the_cleaner(spark, tmp_path):
+    from barflow.plans import features
+    from barflow.sources import landing
+
+    root = data_dir("sf0.001")
+    out = str(tmp_path / "landing")
+    extraction_jobs.run_daily_extraction(spark, root, out)
+    lines = extraction.landed_lines(spark, out)
+    ann = landing.annotate_lines(lines)
+    status = landing.file_status(ann).collect()
+    assert status and all(r.status_code == 200 for r in status)
+    bars = landing.valid_bars(ann).select("ticker", "snapshot_date", "date", "close", "volume")
+    requests = read_table(spark, root, "extraction_requests")
+    snap = extraction.history_snapshot(requests, read_table(spark, root, "daily_prices"))
+    st = extraction.snapshot_status(requests, snap)
+    want = (snap.join(extraction.landing_winners(st), "request_id").join(st.select("request_id", "as_of"), "request_id")
+            .selectExpr("replace(symbol, '.SA', '') AS ticker", "as_of AS snapshot_date", "date", "close", "volume"))
+    assert _rows(bars) == _rows(want)
+    trusted = features.trusted_features(landing.valid_bars(ann).drop("object_key", "version_id"),
+                                        ("snapshot_date", "ticker"), "date")
+    assert trusted.count() > 0

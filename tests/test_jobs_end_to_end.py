@@ -114,3 +114,20 @@ def test_extraction_files_feed_the_cleaner(spark, tmp_path):
     trusted = features.trusted_features(landing.valid_bars(ann).drop("object_key", "version_id"),
                                         ("snapshot_date", "ticker"), "date")
     assert trusted.count() > 0
+
+
+def test_arrival_cleaning_restart_and_malformed_counts(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from barflow.sources import events
+
+    root = data_dir("sf0.01")
+    out, ckpt = str(tmp_path / "o"), str(tmp_path / "c")
+    lines = read_table(spark, root, "landing_lines")
+    arrival_cleaning.start(spark, root, lines, out, ckpt).awaitTermination()
+    first = _rows(arrival_cleaning.read_outcomes(spark, out))
+    arrival_cleaning.start(spark, root, lines, out, ckpt).awaitTermination()
+    assert _rows(arrival_cleaning.read_outcomes(spark, out)) == first
+    counted = spark.read.parquet(f"{out}/deliveries").agg(F.sum("malformed")).first()[0]
+    bad = read_table(spark, root, "arrival_events").where(~events.payload_ok()).count()
+    assert counted == bad

@@ -51,44 +51,44 @@ SELECT request_id, 'landing/' || strftime(as_of, '%d-%m-%Y') || '/raw_' || repla
 FROM extraction_requests
 """
 
-_SNAPSHOT = """
-WITH r AS (SELECT request_id, requested_at, symbol, as_of, as_of - 1 AS cutoff,
+SNAPSHOT = """
+WITH req AS (SELECT request_id, requested_at, symbol, as_of, as_of - 1 AS cutoff,
                   CAST((as_of - 1) - INTERVAL 10 YEAR AS DATE) AS start
            FROM extraction_requests),
-m AS (SELECT r.request_id, d.symbol, d.date, d.updated_at, d.volume,
+m AS (SELECT req.request_id, d.symbol, d.date, d.updated_at, d.volume,
              CASE WHEN NOT isfinite(d.open) AND NOT isinf(d.open) THEN NULL ELSE d.open END AS open,
              CASE WHEN NOT isfinite(d.high) AND NOT isinf(d.high) THEN NULL ELSE d.high END AS high,
              CASE WHEN NOT isfinite(d.low) AND NOT isinf(d.low) THEN NULL ELSE d.low END AS low,
              CASE WHEN NOT isfinite(d.close) AND NOT isinf(d.close) THEN NULL ELSE d.close END AS close,
-             row_number() OVER (PARTITION BY r.request_id, d.date ORDER BY d.updated_at DESC) AS k
-      FROM r JOIN daily_prices d ON d.symbol = r.symbol AND d.date > r.start AND d.date <= r.cutoff
-                                AND d.updated_at <= r.requested_at),
+             row_number() OVER (PARTITION BY req.request_id, d.date ORDER BY d.updated_at DESC) AS k
+      FROM req JOIN daily_prices d ON d.symbol = req.symbol AND d.date > req.start AND d.date <= req.cutoff
+                                AND d.updated_at <= req.requested_at),
 snap AS (SELECT * FROM m WHERE k = 1),
-st AS (SELECT r.*, coalesce(c.n, 0) AS row_count,
+st AS (SELECT req.*, coalesce(c.n, 0) AS row_count,
               CASE WHEN coalesce(c.n, 0) > 0 THEN 200 ELSE 404 END AS status_code,
-              'landing/' || strftime(r.as_of, '%d-%m-%Y') || '/raw_' || replace(r.symbol, '.SA', '') || '.csv' AS key
-       FROM r LEFT JOIN (SELECT request_id, count(*) AS n FROM snap GROUP BY request_id) c USING (request_id))
+              'landing/' || strftime(req.as_of, '%d-%m-%Y') || '/raw_' || replace(req.symbol, '.SA', '') || '.csv' AS key
+       FROM req LEFT JOIN (SELECT request_id, count(*) AS n FROM snap GROUP BY request_id) c USING (request_id))
 """
 
-HISTORY_SNAPSHOT = _SNAPSHOT + """
+HISTORY_SNAPSHOT = SNAPSHOT + """
 SELECT request_id, symbol, date, open, high, low, close, volume, updated_at FROM snap
 """
 
-SNAPSHOT_STATUS = _SNAPSHOT + "SELECT request_id, CAST(status_code AS INTEGER) AS status_code, row_count FROM st"
+SNAPSHOT_STATUS = SNAPSHOT + "SELECT request_id, CAST(status_code AS INTEGER) AS status_code, row_count FROM st"
 
-DAILY_EXTRACTION = _SNAPSHOT + """
+DAILY_EXTRACTION = SNAPSHOT + """
 SELECT request_id, symbol, as_of, CAST(status_code AS INTEGER) AS status_code, row_count,
        CASE WHEN status_code = 200 THEN key END AS object_key
 FROM st
 """
 
-REQUEST_OUTCOMES_BY_DAY = _SNAPSHOT + """
+REQUEST_OUTCOMES_BY_DAY = SNAPSHOT + """
 SELECT as_of, count(*) AS requests, count(*) FILTER (WHERE status_code = 200) AS ok,
        count(*) FILTER (WHERE status_code = 404) AS not_found, count(DISTINCT symbol) AS symbols
 FROM st GROUP BY as_of
 """
 
-EXTRACTION_RECONCILIATION = _SNAPSHOT + """,
+EXTRACTION_RECONCILIATION = SNAPSHOT + """,
 ex AS (SELECT DISTINCT key AS object_key FROM st WHERE status_code = 200),
 la AS (SELECT DISTINCT object_key FROM landing_lines)
 SELECT coalesce(ex.object_key, la.object_key) AS object_key, ex.object_key IS NOT NULL AS in_requests,

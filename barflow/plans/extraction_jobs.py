@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.keys import landing_key
+from barflow.plans.landing_jobs import clean_lines_to_trusted
 from barflow.session import run_folder
-from barflow.sources import extraction
+from barflow.sources import extraction, trusted
 from barflow.sources.tables import read_table
 
 
@@ -76,3 +77,15 @@ def extraction_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return both.select("object_key", F.coalesce("in_requests", F.lit(False)).alias("in_requests"),
                        F.coalesce("in_landing", F.lit(False)).alias("in_landing")).where(
         ~(F.col("in_requests") & F.col("in_landing")))
+
+
+def extraction_to_trusted(spark: SparkSession, root: str) -> DataFrame:
+    """The daily chain end to end: extract snapshots, land CSV files, clean them into trusted rows.
+
+    Landing files are written below a fresh run folder, read back as landed
+    lines and cleaned exactly like files that arrive in the store.
+    """
+    base = run_folder(spark, "extraction_to_trusted")
+    run_daily_extraction(spark, root, f"{base}/landing")
+    clean_lines_to_trusted(spark, extraction.landed_lines(spark, f"{base}/landing"), f"{base}/trusted")
+    return trusted.read_trusted_rows(spark, f"{base}/trusted").select(*trusted.TRUSTED_OUTPUT)

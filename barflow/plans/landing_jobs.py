@@ -64,14 +64,14 @@ def trusted_rows(spark: SparkSession, root: str) -> DataFrame:
     return _trusted_with_version(landing.valid_bars(annotated(spark, root)))
 
 
-def run_landing_to_trusted(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Clean every current landed file, write the trusted table and the status table below ``out``.
+def clean_lines_to_trusted(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Clean the current files among ``lines``; write the trusted and status tables below ``out``.
 
     Returns the status table: 200 or 500 with a reason per current file.  A
     rerun replaces each file's earlier output partition.  The annotated lines
     feed both the features and the status, so they are cached for the run.
     """
-    ann = landing.annotate_lines(landing_lines(spark, root)).persist()
+    ann = landing.annotate_lines(lines).persist()
     try:
         rows = _trusted_with_version(landing.valid_bars(ann))
         trusted.write_trusted_rows(rows, out)
@@ -86,6 +86,11 @@ def run_landing_to_trusted(spark: SparkSession, root: str, out: str) -> DataFram
     return spark.read.schema(trusted.STATUS_SCHEMA).parquet(f"{out}/status")
 
 
+def run_landing_to_trusted(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Clean every current landed file of ``<root>/landing_lines.parquet`` into ``out``."""
+    return clean_lines_to_trusted(spark, landing_lines(spark, root), out)
+
+
 def landing_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     """Run the cleaner into a fresh folder and return the trusted table as written."""
     out = run_folder(spark, "landing_to_trusted")

@@ -6,6 +6,7 @@ statements reuse the row-by-row recursive feature SQL with the file's
 ``(ticker, snapshot_date)`` as the series key.
 """
 
+from barflow.plans import event_sql
 from barflow.plans.market_sql import FEATURES_BODY, samples_sql
 
 _DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -176,3 +177,20 @@ SELECT sq.snapshot_date, sq.ticker, sq.bars, sq.q1, sq.q3, sq.q3 - sq.q1 AS iqr,
        CASE WHEN sq.n >= 2 AND sm.m2 > 0 THEN sm.m4 / pow(sm.m2, 2) - 3 > 0 END AS fat_tailed
 FROM sq JOIN sm USING (snapshot_date, ticker)
 """
+
+
+EXTRACTION_TO_TRUSTED = event_sql.SNAPSHOT.replace("WITH req AS", "WITH RECURSIVE req AS", 1) + """,
+win AS (SELECT key, request_id FROM (
+          SELECT key, request_id, row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, request_id DESC) AS k
+          FROM st WHERE status_code = 200) WHERE k = 1),
+bars AS (SELECT replace(st.symbol, '.SA', '') || chr(31) || CAST(st.as_of AS VARCHAR) AS symbol,
+                snap.date, snap.open, snap.high, snap.low, snap.close, snap.volume
+         FROM snap JOIN win USING (request_id) JOIN st USING (request_id)),""" + FEATURES_BODY + """
+SELECT CAST(split_part(symbol, chr(31), 2) AS DATE) AS snapshot_date, split_part(symbol, chr(31), 1) AS ticker,
+       date, close, variation_pct, sma_5, sma_15, sma_30, ema_5, ema_15, ema_30, rsi, volume, vol_variation_pct,
+       vol_variation_pct_10, day_of_week_num, month_num
+FROM feat
+WHERE close IS NOT NULL AND variation_pct IS NOT NULL AND sma_5 IS NOT NULL AND sma_15 IS NOT NULL
+  AND sma_30 IS NOT NULL AND ema_5 IS NOT NULL AND ema_15 IS NOT NULL AND ema_30 IS NOT NULL
+  AND rsi IS NOT NULL AND volume IS NOT NULL AND vol_variation_pct IS NOT NULL AND vol_variation_pct_10 IS NOT NULL
+"""

@@ -28,6 +28,7 @@ CASES = {
     "latest_trusted_per_ticker": (landing_jobs, landing_sql, ("ticker", "date")),
     "series_exploration": (landing_jobs, landing_sql, ("snapshot_date", "ticker")),
     "training_dataset": (landing_jobs, landing_sql, ("snapshot_date", "ticker", "sample_id")),
+    "extraction_to_trusted": (extraction_jobs, landing_sql, ("snapshot_date", "ticker", "date")),
 }
 
 

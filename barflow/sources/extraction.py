@@ -119,15 +119,19 @@ def read_landing_files(spark, root: str) -> DataFrame:
     ).select("object_key", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
-def landed_lines(spark, root: str) -> DataFrame:
+def landed_lines(spark, root: str, run_dates=None) -> DataFrame:
     """Landing files below ``root`` as landed lines, ready for the cleaner.
 
     Columns as in the stored line table: version_id (a hash of the file path
     and its modification time, so a rewrite is a new version), object_key,
     ticker and snapshot_date from the key, landed_at (the file's modification
-    time), line_no and line.
+    time), line_no and line.  ``run_dates`` (dates) restricts the read to
+    those run folders; the filter prunes partitions before any file is opened.
     """
-    files = (spark.read.schema("value string, folder string, name string").text(root, wholetext=True)
+    files = spark.read.schema("value string, folder string, name string").text(root, wholetext=True)
+    if run_dates is not None:
+        files = files.where(F.col("folder").isin([d.strftime("%d-%m-%Y") for d in run_dates]))
+    files = (files
              .select("value", "folder", "name", F.col("_metadata.file_path").alias("__path"),
                      F.col("_metadata.file_modification_time").alias("landed_at")))
     key = F.concat(F.lit("landing/"), "folder", F.lit("/"), "name")

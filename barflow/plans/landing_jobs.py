@@ -127,17 +127,26 @@ def landing_history_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Bars whose close or volume changed between consecutive valid snapshots of a ticker."""
+    """Bars whose close or volume changed between consecutive valid snapshots of a ticker.
+
+    Each bar is compared with the same date in the ticker's previous snapshot
+    that held it (a window over (ticker, date) ordered by snapshot date, one
+    shuffle of the bars).  It is a revision only when that snapshot is the
+    ticker's previous valid snapshot, which comes from the small per-file
+    table; dates missing from either file give no row.
+    """
     ann = annotated(spark, root)
     files = landing.file_status(ann).where(F.col("status_code") == 200).select(*SERIES)
-    w = Window.partitionBy("ticker").orderBy("snapshot_date")
-    pairs = files.withColumn("previous_snapshot_date", F.lag("snapshot_date").over(w)).where(
+    w_files = Window.partitionBy("ticker").orderBy("snapshot_date")
+    pairs = files.withColumn("previous_snapshot_date", F.lag("snapshot_date").over(w_files)).where(
         F.col("previous_snapshot_date").isNotNull())
-    bars = landing.valid_bars(ann).select(*SERIES, "date", "close", "volume")
-    cur = bars.join(pairs, list(SERIES))
-    prev = bars.select(F.col("ticker"), F.col("snapshot_date").alias("previous_snapshot_date"), "date",
-                       F.col("close").alias("previous_close"), F.col("volume").alias("previous_volume"))
-    joined = cur.join(prev, ["ticker", "previous_snapshot_date", "date"])
+    w = Window.partitionBy("ticker", "date").orderBy("snapshot_date")
+    bars = landing.valid_bars(ann).select(*SERIES, "date", "close", "volume").withColumns({
+        "__held_in": F.lag("snapshot_date").over(w),
+        "previous_close": F.lag("close").over(w),
+        "previous_volume": F.lag("volume").over(w),
+    })
+    joined = bars.join(pairs, list(SERIES)).where(F.col("__held_in") == F.col("previous_snapshot_date"))
     changed = ~F.col("close").eqNullSafe(F.col("previous_close")) | ~F.col("volume").eqNullSafe(F.col("previous_volume"))
     return joined.where(changed).select("ticker", "snapshot_date", "previous_snapshot_date", "date",
                                         "previous_close", "close", "previous_volume", "volume")

@@ -1,12 +1,22 @@
 """Streaming upsert of vendor prints into a current-bars table keyed by (symbol, date).
 
-Prints arrive in any order and possibly more than once.  A streaming
-aggregation keeps, per (symbol, date), the print with the latest
-``updated_at`` in the checkpointed state store, which makes the merge
-idempotent for repeated and late prints.  In update mode each micro-batch
-emits only the bars it changed; ``foreachBatch`` stores them under the
-batch's partition with overwrite, so a replayed batch rewrites the same
-files.  The current table is the last emitted value per key.
+Prints arrive in any order and possibly more than once.  Each micro-batch:
+
+1. reduces its prints to the latest per (symbol, date), NaN prices as NULL;
+2. reads only the month partitions of the current table that the batch
+   touches (a semi-join on ``month``, which Spark turns into partition
+   pruning), and keeps per key the print with the later ``updated_at``;
+3. writes the merged partitions to a staging folder named after the batch,
+   then replaces those month partitions of the table with dynamic partition
+   overwrite (copy-on-write by calendar month: late revisions reach back
+   weeks, so a batch touches a few months, and a month of daily bars for all
+   symbols is a file-sized unit).
+
+Staging first means the table is never read and overwritten by the same job.
+Replaying a batch after a failure recomputes and rewrites the same
+partitions, so the effect is exactly once; repeated prints change nothing and
+late prints only win when they are newer.  The staged batches remain as a log
+of what each batch changed.
 """
 
 from __future__ import annotations
@@ -14,49 +24,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.utils import AnalysisException
 
 from barflow.session import run_folder
 from barflow.sources.vendor import BAR_COLUMNS, PRICE_COLUMNS, nan_to_null
 from barflow.streaming.common import table_stream
 
 OUTPUT = ("symbol", "date", "open", "high", "low", "close", "volume", "updated_at")
+TABLE_SCHEMA = StructType([
+    StructField("symbol", StringType()),
+    StructField("open", DoubleType()),
+    StructField("high", DoubleType()),
+    StructField("low", DoubleType()),
+    StructField("close", DoubleType()),
+    StructField("volume", LongType()),
+    StructField("updated_at", TimestampType()),
+    StructField("date", DateType()),
+    StructField("month", DateType()),
+])
+
+
+def _latest(df: DataFrame) -> DataFrame:
+    best = df.groupBy("symbol", "date").agg(F.max(F.struct("updated_at", *BAR_COLUMNS)).alias("__l"))
+    return best.select("symbol", "date", *[F.col(f"__l.{c}").alias(c) for c in BAR_COLUMNS],
+                       F.col("__l.updated_at").alias("updated_at"))
 
 
 def latest_prints(prints: DataFrame) -> DataFrame:
-    """Streaming aggregation: the latest print per (symbol, date), NaN prices as NULL."""
-    latest = F.max(F.struct("updated_at", *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS], "volume"))
-    agg = prints.groupBy("symbol", "date").agg(latest.alias("__l"))
-    return agg.select("symbol", "date", *[F.col(f"__l.{c}").alias(c) for c in BAR_COLUMNS],
-                      F.col("__l.updated_at").alias("updated_at"))
+    """The latest print per (symbol, date), NaN prices as NULL."""
+    clean = prints.select("symbol", "date", "updated_at",
+                          *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS], "volume")
+    return _latest(clean)
+
+
+def _stored(spark: SparkSession, table_root: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_root}/current")
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current-bars table."""
+    return _stored(spark, table_root).select(*OUTPUT)
+
+
+def merge_batch(spark: SparkSession, prints: DataFrame, table_root: str, batch_id: int) -> None:
+    """Upsert one batch of prints into the current-bars table below ``table_root``."""
+    incoming = latest_prints(prints).withColumn("month", F.trunc("date", "month"))
+    try:
+        current = _stored(spark, table_root)
+        touched = incoming.select("month").distinct()
+        kept = current.join(touched, "month", "left_semi").drop("month")
+        merged = _latest(kept.unionByName(incoming.drop("month"))).withColumn("month", F.trunc("date", "month"))
+    except AnalysisException:
+        merged = incoming
+    staging = f"{table_root}/staging/batch_id={batch_id}"
+    merged.select(*[f.name for f in TABLE_SCHEMA.fields]).write.mode("overwrite").parquet(staging)
+    (spark.read.schema(TABLE_SCHEMA).parquet(staging)
+     .repartition("month").sortWithinPartitions("month", "symbol", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(f"{table_root}/current"))
 
 
 def start(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream from ``<source_root>/daily_prices.parquet`` into ``table_root``."""
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{table_root}/changes"))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, batch, table_root, batch_id)
 
-    writer = (latest_prints(table_stream(spark, source_root, "daily_prices"))
-              .writeStream.outputMode("update").foreachBatch(write_changes)
-              .option("checkpointLocation", checkpoint))
+    writer = (table_stream(spark, source_root, "daily_prices").writeStream
+              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_current(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current-bars table: per (symbol, date) the value emitted by the latest batch."""
-    changes = spark.read.parquet(f"{table_root}/changes")
-    best = changes.groupBy("symbol", "date").agg(
-        F.max(F.struct("batch_id", *BAR_COLUMNS, "updated_at")).alias("__b"))
-    return best.select("symbol", "date", *[F.col(f"__b.{c}").alias(c) for c in (*BAR_COLUMNS, "updated_at")])
-
-
 def price_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Drain the vendor prints through the upsert stream and return the resulting current bars."""
     base = run_folder(spark, "price_upsert")
-    query = start(spark, root, f"{base}/table", f"{base}/checkpoint")
-    query.awaitTermination()
-    return read_current(spark, f"{base}/table").select(*OUTPUT)
+    start(spark, root, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return read_current(spark, f"{base}/table")

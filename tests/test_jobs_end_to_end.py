@@ -131,3 +131,21 @@ def test_arrival_cleaning_restart_and_malformed_counts(spark, tmp_path):
     counted = spark.read.parquet(f"{out}/deliveries").agg(F.sum("malformed")).first()[0]
     bad = read_table(spark, root, "arrival_events").where(~events.payload_ok()).count()
     assert counted == bad
+
+
+def test_price_upsert_merges_late_and_repeated_prints(spark, tmp_path):
+    import datetime as dt
+
+    from barflow.streaming.price_upsert import merge_batch, read_current
+
+    schema = ("symbol string, date date, open double, high double, low double, close double, volume bigint, "
+              "updated_at timestamp")
+    d, t = dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 21, 0)
+    first = [("A", d, 1.0, 1.0, 1.0, 10.0, 100, t), ("B", d, 2.0, 2.0, 2.0, 20.0, 200, t)]
+    late_older = [("A", d, 9.0, 9.0, 9.0, 99.0, 900, t - dt.timedelta(hours=1))]
+    revision = [("A", d, 1.0, 1.0, 1.0, float("nan"), 150, t + dt.timedelta(days=3))] * 2
+    root = str(tmp_path / "t")
+    for i, rows in enumerate([first, late_older, revision, revision]):
+        merge_batch(spark, spark.createDataFrame(rows, schema), root, i)
+    got = {r.symbol: (r.close, r.volume) for r in read_current(spark, root).collect()}
+    assert got == {"A": (None, 150), "B": (20.0, 200)}

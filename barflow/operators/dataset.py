@@ -79,17 +79,22 @@ def model_samples(rows: DataFrame, keys: Sequence[str] = ("symbol",), order: str
 
     ``fit_on="all"`` fits the scaler on every kept row; ``fit_on="train"``
     fits it only on the rows training samples touch (rows ``0 … T+size−1``,
-    ``T = floor(fraction·S)``; with T = 0 the first ``size`` rows).
+    ``T = floor(fraction·S)``; with T = 0 the first ``size`` rows).  The row
+    number and series size are computed once and serve the scaler mask, the
+    sample ids and the split.
     """
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
     w = Window.partitionBy(*keys).orderBy(order)
     whole = Window.partitionBy(*keys)
+    rn, n = F.col("__m_rn"), F.col("__m_n")
     df = rows.withColumns({"__m_rn": F.row_number().over(w), "__m_n": F.count(F.lit(1)).over(whole)})
-    mask = None
-    if fit_on == "train":
-        n_samples = F.greatest(F.col("__m_n") - size, F.lit(0))
-        mask = F.col("__m_rn") <= F.floor(n_samples * F.lit(train_fraction)) + size
+    n_train = F.floor(F.greatest(n - size, F.lit(0)) * F.lit(train_fraction))
+    mask = rn <= n_train + size if fit_on == "train" else None
     scaled = minmax_scale(df, FEATURES, keys, mask)
-    samples = sequence_windows(scaled, FEATURES, size, keys, order)
-    return chrono_split(samples, train_fraction, keys)
+    vec = F.array(*[F.col(c).cast("float") for c in FEATURES])
+    sample_id = (rn - size - 1).cast("bigint")
+    return (scaled.withColumn("x", F.collect_list(vec).over(w.rowsBetween(-size, -1)))
+            .where(rn > size)
+            .select(*keys, order, sample_id.alias("sample_id"), "x", F.col("close").cast("float").alias("y"),
+                    F.when(sample_id < n_train, "train").otherwise("test").alias("split")))

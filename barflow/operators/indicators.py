@@ -148,7 +148,8 @@ def rsi(df: DataFrame, col: str = "close", period: int = 14, out: str = "rsi",
         keys: Sequence[str] = ("symbol",), order: str = "date", keep: bool = False) -> DataFrame:
     """Relative strength index ``100 − 100·L/(G + L)`` on Wilder averages starting from 0.
 
-    This equals ``100·G/(G + L)`` but cannot round above 100.
+    This equals ``100·G/(G + L)``; dividing before scaling keeps it exactly
+    within 0 … 100 (``L/(G + L)`` is exactly 1 when G is 0).
 
     NULL until the price first moves.  RSI does not change on a bar whose gain
     and loss are both 0 (both averages shrink by the same factor), so such bars
@@ -161,7 +162,7 @@ def rsi(df: DataFrame, col: str = "close", period: int = 14, out: str = "rsi",
     df = gain_loss(df, "__rsi_delta", ("__rsi_gain", "__rsi_loss"))
     df = wilder_average(df, ("__rsi_gain", "__rsi_loss"), period, ("__rsi_g", "__rsi_l"), keys, order)
     moved = (F.col("__rsi_gain") > 0) | (F.col("__rsi_loss") > 0)
-    raw = F.lit(100.0) - F.try_divide(F.col("__rsi_l") * 100.0, F.col("__rsi_g") + F.col("__rsi_l"))
+    raw = F.lit(100.0) - F.lit(100.0) * F.try_divide(F.col("__rsi_l"), F.col("__rsi_g") + F.col("__rsi_l"))
     df = df.withColumn(out, F.last(F.when(moved, raw), True).over(_running(w)))
     if keep:
         return df.withColumnsRenamed({"__rsi_delta": "delta", "__rsi_gain": "gain", "__rsi_loss": "loss",

@@ -71,7 +71,7 @@ def feature_frame(bars: DataFrame, keys: Sequence[str] = ("symbol",), order: str
 
     seen = close.isNotNull() | prev_rn.isNotNull()
     moved = (F.col("__gain") > 0) | (F.col("__loss") > 0)
-    raw = F.lit(100.0) - F.try_divide(F.col("__avg_loss") * 100.0, F.col("__avg_gain") + F.col("__avg_loss"))
+    raw = F.lit(100.0) - F.lit(100.0) * F.try_divide(F.col("__avg_loss"), F.col("__avg_gain") + F.col("__avg_loss"))
     df = df.withColumns({
         **{f"ema_{s}": F.when(seen, F.col(f"ema_{s}")) for s in (5, 15, 30)},
         "rsi": F.last(F.when(moved, raw), True).over(run),

@@ -29,6 +29,7 @@ def trusted_key(key: str | Column) -> Column:
 
 
 def is_landing_csv(key: str | Column) -> Column:
+    """True for keys under ``landing/`` that end in ``.csv`` (case-sensitive)."""
     k = _col(key)
     return k.startswith(LANDING_PREFIX) & k.endswith(LANDING_SUFFIX)
 

@@ -25,6 +25,7 @@ def strip_cr(c: str | Column) -> Column:
 
 
 def is_decimal(c: str | Column) -> Column:
+    """True when the text is a plain decimal number, optionally signed, exponent allowed."""
     return _col(c).rlike(DECIMAL_PATTERN)
 
 

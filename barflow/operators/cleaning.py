@@ -15,6 +15,7 @@ FEATURES = (
 
 
 def all_present(cols: Sequence[str]):
+    """True when none of ``cols`` is NULL."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -22,6 +23,7 @@ def all_present(cols: Sequence[str]):
 
 
 def all_finite(cols: Sequence[str]):
+    """True when every column in ``cols`` is present, not NaN and not ±infinity."""
     cond = F.lit(True)
     for c in cols:
         v = F.col(c).cast("double")

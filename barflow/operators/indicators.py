@@ -23,6 +23,7 @@ INF = float("inf")
 
 
 def series_window(keys: Sequence[str], order: str) -> WindowSpec:
+    """Rows of each series (``keys``) in ``order``."""
     return Window.partitionBy(*keys).orderBy(order)
 
 

@@ -23,16 +23,19 @@ def _status(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def history_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's ten years of bars as the vendor had published them when the request ran."""
     requests, prices = _inputs(spark, root)
     return extraction.history_snapshot(requests, prices).select(
         "request_id", "symbol", "date", "open", "high", "low", "close", "volume", "updated_at")
 
 
 def snapshot_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: the snapshot's row count and 200, or 404 when the vendor had no rows."""
     return _status(spark, root)[1].select("request_id", "status_code", "row_count")
 
 
 def landing_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Landing object key of each request: run-date folder and file name from the symbol."""
     requests = read_table(spark, root, "extraction_requests")
     return requests.select("request_id", landing_key("symbol", "as_of").alias("object_key"))
 
@@ -47,6 +50,7 @@ def run_daily_extraction(spark: SparkSession, root: str, landing_root: str) -> D
 
 
 def daily_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Run the scheduled extraction into a fresh folder: statuses per request, one file per key."""
     return run_daily_extraction(spark, root, run_folder(spark, "landing"))
 
 
@@ -58,6 +62,7 @@ def write_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_outcomes_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: requests, successes, empty downloads and distinct symbols."""
     status = _status(spark, root)[1]
     return status.groupBy("as_of").agg(
         F.count(F.lit(1)).alias("requests"),

@@ -21,18 +21,22 @@ ORDER = "date"
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The stored landed lines, every version of every key."""
     return read_table(spark, root, "landing_lines")
 
 
 def flatten_header(spark: SparkSession, root: str) -> DataFrame:
+    """Field names and cell positions of each current file's header."""
     return landing.header_fields(landing_lines(spark, root))
 
 
 def parse_landing_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The date text and strict date of every bar line of every landed version."""
     return landing.parse_dates(landing_lines(spark, root))
 
 
 def landing_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Per object key: versions, the current one, its landing time and size, the first landing."""
     return landing.landing_catalog(landing_lines(spark, root))
 
 
@@ -42,14 +46,17 @@ def approx_distinct_landed_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annotated(spark: SparkSession, root: str) -> DataFrame:
+    """Current landed lines with header, parsed cells and per-file validity."""
     return landing.annotate_lines(landing_lines(spark, root))
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Typed bars of current files whose header starts with ``Price``; bad cells are NULL."""
     return landing.landed_bars(annotated(spark, root))
 
 
 def file_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per current file: 200, or 500 with a reason, and its number of distinct bar lines."""
     return landing.file_status(annotated(spark, root)).select(
         "object_key", "version_id", "status_code", "reason", "bar_lines")
 
@@ -123,6 +130,7 @@ def merge_history(history: DataFrame | None, new_bars: DataFrame) -> DataFrame:
 
 
 def landing_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One bar history per ticker from all valid current files; the newest snapshot wins."""
     return merge_history(None, landing.valid_bars(annotated(spark, root)))
 
 

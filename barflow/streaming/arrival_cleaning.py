@@ -24,6 +24,7 @@ from barflow.streaming.common import clean_versions, read_status, table_stream
 
 def start(spark: SparkSession, source_root: str, lines: DataFrame, out_root: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
+    """Start the event-driven cleaner over ``<source_root>/arrival_events.parquet``."""
     def process(batch: DataFrame, batch_id: int) -> None:
         (batch.agg(F.count_if(~events.payload_ok()).alias("malformed"), F.count(F.lit(1)).alias("deliveries"))
          .withColumn("batch_id", F.lit(batch_id).cast("long"))

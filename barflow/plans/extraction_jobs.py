@@ -93,4 +93,4 @@ def extraction_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "extraction_to_trusted")
     run_daily_extraction(spark, root, f"{base}/landing")
     clean_lines_to_trusted(spark, extraction.landed_lines(spark, f"{base}/landing"), f"{base}/trusted")
-    return trusted.read_trusted_rows(spark, f"{base}/trusted").select(*trusted.TRUSTED_OUTPUT)
+    return trusted.read_current_rows(spark, f"{base}/trusted").select(*trusted.TRUSTED_OUTPUT)

@@ -102,7 +102,7 @@ def landing_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     """Run the cleaner into a fresh folder and return the trusted table as written."""
     out = run_folder(spark, "landing_to_trusted")
     run_landing_to_trusted(spark, root, out)
-    return trusted.read_trusted_rows(spark, out).select(*trusted.TRUSTED_OUTPUT)
+    return trusted.read_current_rows(spark, out).select(*trusted.TRUSTED_OUTPUT)
 
 
 def latest_trusted_per_ticker(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,21 @@ def test_cleaned_file_matches_bar_features(spark):
     assert got.count() == 31
     last = got.orderBy(F.col("date").desc()).first()
     assert abs(last.ema_30 - 36.249563) < 1e-6 and abs(last.rsi - 53.169191) < 1e-6
+
+
+def test_rerun_hides_output_of_a_file_that_became_invalid(spark, tmp_path):
+    from barflow.plans.landing_jobs import clean_lines_to_trusted
+    from barflow.sources import trusted
+
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    body = [f"{d},{10 + i % 7}.0,{11 + i % 7}.0,{9 + i % 7}.0,{10 + i % 7}.0,{100 + i}" for i, d in enumerate(days)]
+    key = "landing/10-02-2024/raw_AAA.csv"
+    out = str(tmp_path / "t")
+    good = _lines(spark, [(1, key, T0, HEADER + body)])
+    clean_lines_to_trusted(spark, good, out)
+    assert trusted.read_current_rows(spark, out).count() == 40 - 29
+    # A later version of the same key is cut off mid-line (made up for the test).
+    cut = _lines(spark, [(1, key, T0, HEADER + body), (2, key, T0 + dt.timedelta(hours=2), HEADER + body[:10] + ["2024-01-11,10.5,1"])])
+    status = clean_lines_to_trusted(spark, cut, out).collect()
+    assert [(r.version_id, r.status_code) for r in status] == [(2, 500)]
+    assert trusted.read_current_rows(spark, out).count() == 0

@@ -31,14 +31,17 @@ FIRST_DATA_LINE = 3
 CELLS_AFTER_FIRST_PATTERN = "^[^,]*(,(" + DECIMAL_PATTERN.strip("^$") + ")?)*$"
 
 
-def version_summary(lines: DataFrame) -> DataFrame:
-    """One row per (object_key, version_id): landed_at, line count, ticker, snapshot_date."""
-    return lines.groupBy("object_key", "version_id").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.count_distinct("line_no").alias("lines"),
-        F.first("ticker").alias("ticker"),
-        F.first("snapshot_date").alias("snapshot_date"),
-    )
+def version_summary(lines: DataFrame, with_lines: bool = False) -> DataFrame:
+    """One row per (object_key, version_id): landed_at, ticker, snapshot_date and, on request, its line count.
+
+    Counting distinct line numbers needs a second aggregation stage, so it is
+    only done for the catalog.
+    """
+    aggs = [F.max("landed_at").alias("landed_at"), F.first("ticker").alias("ticker"),
+            F.first("snapshot_date").alias("snapshot_date")]
+    if with_lines:
+        aggs.append(F.count_distinct("line_no").alias("lines"))
+    return lines.groupBy("object_key", "version_id").agg(*aggs)
 
 
 def _latest(cols: list[str]) -> Column:
@@ -54,7 +57,7 @@ def current_versions(lines: DataFrame) -> DataFrame:
 
 def landing_catalog(lines: DataFrame) -> DataFrame:
     """Per object key: version count, current version and its landing time and size, first landing."""
-    per_key = version_summary(lines).groupBy("object_key").agg(
+    per_key = version_summary(lines, with_lines=True).groupBy("object_key").agg(
         F.count("version_id").alias("versions"),
         _latest(["lines", "ticker", "snapshot_date"]),
         F.min("landed_at").alias("first_landed_at"),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.operators import dataset, stats
-from barflow.operators.cleaning import FEATURES
 from barflow.plans import features
 from barflow.session import run_folder
 from barflow.sources import landing, trusted

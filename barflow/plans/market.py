@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.operators import cleaning, dataset, indicators as ind, stats
 from barflow.operators.cleaning import FEATURES

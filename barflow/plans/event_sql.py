@@ -1,40 +1,40 @@
 """DuckDB SQL stating what the notification and extraction jobs return, used to test them."""
 
 # URL decoding: '+' is a space; DuckDB's url_decode keeps '+', so it is replaced first.
-_RECORDS = """
-WITH e AS (SELECT delivery_id, message_id, payload FROM arrival_events WHERE json_valid(payload)),
-r AS (SELECT delivery_id, message_id, payload,
+RECORDS = """
+WITH ev_ok AS (SELECT delivery_id, message_id, payload FROM arrival_events WHERE json_valid(payload)),
+ev_idx AS (SELECT delivery_id, message_id, payload,
              unnest(range(CAST(coalesce(json_array_length(payload, '$.Records'), 0) AS BIGINT))) AS i
-      FROM e),
-x AS (SELECT delivery_id, message_id, CAST(i AS INTEGER) AS record_no,
-             json_extract(payload, '$.Records[' || i || ']') AS rec FROM r),
-f AS (SELECT delivery_id, message_id, record_no,
+      FROM ev_ok),
+ev_rec AS (SELECT delivery_id, message_id, CAST(i AS INTEGER) AS record_no,
+             json_extract(payload, '$.Records[' || i || ']') AS rec FROM ev_idx),
+ev_fields AS (SELECT delivery_id, message_id, record_no,
              json_extract_string(rec, '$.s3.bucket.name') AS bucket,
              url_decode(replace(json_extract_string(rec, '$.s3.object.key'), '+', ' ')) AS object_key,
              json_extract_string(rec, '$.s3.object.versionId') AS vid,
              CAST(json_extract(rec, '$.s3.object.size') AS BIGINT) AS size,
              CAST(json_extract_string(rec, '$.eventTime') AS TIMESTAMPTZ) AS event_time
-      FROM x),
-o AS (SELECT *, CASE WHEN regexp_full_match(coalesce(vid, ''), '[0-9a-fA-F]{1,16}')
+      FROM ev_rec),
+recs AS (SELECT *, CASE WHEN regexp_full_match(coalesce(vid, ''), '[0-9a-fA-F]{1,16}')
                      THEN CAST(CAST(CAST('0x' || vid AS UBIGINT) AS HUGEINT)
                                - CASE WHEN CAST('0x' || vid AS UBIGINT) >= 9223372036854775808
                                       THEN 18446744073709551616 ELSE 0 END AS BIGINT) END AS version_id
-      FROM f)
+      FROM ev_fields)
 """
 
-ARRIVAL_OBJECTS = _RECORDS + """
-SELECT delivery_id, message_id, record_no, bucket, object_key, version_id, size, event_time FROM o
+ARRIVAL_OBJECTS = RECORDS + """
+SELECT delivery_id, message_id, record_no, bucket, object_key, version_id, size, event_time FROM recs
 """
 
-LANDING_FILTER = _RECORDS + """
-SELECT delivery_id, record_no, object_key FROM o
+LANDING_FILTER = RECORDS + """
+SELECT delivery_id, record_no, object_key FROM recs
 WHERE starts_with(object_key, 'landing/') AND ends_with(object_key, '.csv')
 """
 
-TRUSTED_KEYS = _RECORDS + """
+TRUSTED_KEYS = RECORDS + """
 SELECT DISTINCT object_key,
        replace(replace(replace(object_key, 'landing', 'trusted'), '.csv', '.parquet'), 'raw_', 'clean_') AS trusted_key
-FROM o WHERE starts_with(object_key, 'landing/') AND ends_with(object_key, '.csv')
+FROM recs WHERE starts_with(object_key, 'landing/') AND ends_with(object_key, '.csv')
 """
 
 ARRIVAL_EVENT_DEDUP = """

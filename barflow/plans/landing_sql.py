@@ -18,10 +18,15 @@ def _num(pos: str) -> str:
             f"THEN TRY_CAST(cells[{pos}] AS DOUBLE) END")
 
 
-FILES = f"""
-WITH RECURSIVE v AS (SELECT object_key, version_id, max(landed_at) AS landed_at FROM landing_lines GROUP BY ALL),
-cv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, version_id DESC) AS k
-                      FROM v) WHERE k = 1),
+CURRENT_VERSIONS = """cv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY object_key
+                      ORDER BY landed_at DESC, version_id DESC) AS k FROM v) WHERE k = 1)"""
+
+
+def files_sql(versions: str = CURRENT_VERSIONS, prefix: str = "") -> str:
+    """File validity and bars for the versions chosen by the ``cv`` CTE in ``versions``."""
+    return f"""
+WITH RECURSIVE {prefix}v AS (SELECT object_key, version_id, max(landed_at) AS landed_at FROM landing_lines GROUP BY ALL),
+{versions},
 cur AS (SELECT DISTINCT l.object_key, l.snapshot_date, l.ticker, l.version_id, l.line_no,
                regexp_replace(l.line, '\\r$', '') AS text
         FROM landing_lines l SEMI JOIN cv USING (version_id)),
@@ -59,10 +64,13 @@ fs AS (SELECT fl.*, coalesce(a.bad, 0) AS bad, coalesce(a.dups, 0) AS dups, coal
                                  count(*) - count(DISTINCT date_text) AS dups
                           FROM ok GROUP BY version_id) a USING (version_id)),
 files AS (SELECT *, header_ok AND bad = 0 AND dups = 0 AS valid FROM fs),
-vbars AS (SELECT ok.snapshot_date, ok.ticker, ok.date, ok.open, ok.high, ok.low, ok.close, ok.volume
+vbars AS (SELECT ok.version_id, ok.snapshot_date, ok.ticker, ok.date, ok.open, ok.high, ok.low, ok.close, ok.volume
           FROM ok JOIN files USING (version_id) WHERE files.valid)
 """
 
+
+FILES = files_sql()
+
 FILE_STATUS = FILES + """
 SELECT object_key, version_id, CAST(CASE WHEN valid THEN 200 ELSE 500 END AS INTEGER) AS status_code,
        CASE WHEN valid THEN NULL ELSE 'invalid' END AS reason, bar_lines
@@ -194,3 +202,26 @@ WHERE close IS NOT NULL AND variation_pct IS NOT NULL AND sma_5 IS NOT NULL AND
   AND sma_30 IS NOT NULL AND ema_5 IS NOT NULL AND ema_15 IS NOT NULL AND ema_30 IS NOT NULL
   AND rsi IS NOT NULL AND volume IS NOT NULL AND vol_variation_pct IS NOT NULL AND vol_variation_pct_10 IS NOT NULL
 """
+
+
+_TRIGGERED = event_sql.RECORDS.replace("\nWITH ev_ok AS", "ev_ok AS", 1) + """,
+trig AS (SELECT DISTINCT object_key, version_id FROM recs
+         WHERE starts_with(object_key, 'landing/') AND ends_with(object_key, '.csv')),"""
+
+ARRIVAL_TRIGGERED_CLEANING = files_sql(
+    "cv AS (SELECT t.object_key, t.version_id, v.landed_at FROM trig t JOIN v USING (object_key, version_id))",
+    prefix=_TRIGGERED) + """,
+bars AS (SELECT CAST(version_id AS VARCHAR) AS symbol, date, open, high, low, close, volume FROM vbars),""" + \
+    FEATURES_BODY + """,
+n AS (SELECT CAST(symbol AS BIGINT) AS version_id, count(*) AS rows FROM feat
+      WHERE close IS NOT NULL AND variation_pct IS NOT NULL AND sma_5 IS NOT NULL AND sma_15 IS NOT NULL
+        AND sma_30 IS NOT NULL AND ema_5 IS NOT NULL AND ema_15 IS NOT NULL AND ema_30 IS NOT NULL
+        AND rsi IS NOT NULL AND volume IS NOT NULL AND vol_variation_pct IS NOT NULL
+        AND vol_variation_pct_10 IS NOT NULL
+      GROUP BY symbol)
+SELECT t.object_key, t.version_id,
+       CAST(CASE WHEN f.version_id IS NULL THEN 404 WHEN f.valid THEN 200 ELSE 500 END AS INTEGER) AS status_code,
+       CAST(CASE WHEN f.valid THEN coalesce(n.rows, 0) ELSE 0 END AS BIGINT) AS trusted_rows
+FROM trig t LEFT JOIN files f ON f.object_key = t.object_key AND f.version_id = t.version_id
+LEFT JOIN n ON n.version_id = t.version_id
+"""

@@ -3,6 +3,7 @@
 import pytest
 
 from barflow.plans import event_jobs, event_sql, extraction_jobs, landing_jobs, landing_sql
+from barflow.streaming import arrival_cleaning
 from tests.conftest import data_dir
 from tests.frames import assert_frames_match, duck, to_pandas
 
@@ -29,6 +30,7 @@ CASES = {
     "series_exploration": (landing_jobs, landing_sql, ("snapshot_date", "ticker")),
     "training_dataset": (landing_jobs, landing_sql, ("snapshot_date", "ticker", "sample_id")),
     "extraction_to_trusted": (extraction_jobs, landing_sql, ("snapshot_date", "ticker", "date")),
+    "arrival_triggered_cleaning": (arrival_cleaning, landing_sql, ("object_key", "version_id")),
 }
 
 

@@ -149,3 +149,24 @@ def test_price_upsert_merges_late_and_repeated_prints(spark, tmp_path):
         merge_batch(spark, spark.createDataFrame(rows, schema), root, i)
     got = {r.symbol: (r.close, r.volume) for r in read_current(spark, root).collect()}
     assert got == {"A": (None, 150), "B": (20.0, 200)}
+
+
+def test_landed_lines_prunes_run_dates(spark, tmp_path):
+    out = str(tmp_path / "landing")
+    extraction_jobs.run_daily_extraction(spark, data_dir("sf0.001"), out)
+    everything = extraction.landed_lines(spark, out)
+    dates = sorted({r.snapshot_date for r in everything.select("snapshot_date").distinct().collect()})
+    some = extraction.landed_lines(spark, out, dates[:1])
+    assert {r.snapshot_date for r in some.select("snapshot_date").distinct().collect()} == set(dates[:1])
+    assert some.count() == everything.where(everything.snapshot_date == dates[0]).count()
+
+
+def test_runner_finds_jobs_by_name():
+    import pytest
+
+    from barflow.__main__ import find_job
+
+    assert find_job("trusted_features") is market.trusted_features
+    assert find_job("landing_to_trusted") is landing_jobs.landing_to_trusted
+    with pytest.raises(SystemExit):
+        find_job("clean_lines_to_trusted")

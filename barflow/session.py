@@ -42,8 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running barflow jobs")
     path = tempfile.mkdtemp(prefix="barflow-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
+    try:
+        spark.conf.set("spark.checkpoint.dir", path)
+    except Exception:
+        # Some deployments refuse to change core settings at runtime; the
+        # context's checkpoint directory set above is then the record.
+        pass
     return path
 
 

@@ -45,25 +45,26 @@ def unfold_sign(folded: np.ndarray) -> np.ndarray:
     return (folded >> np.uint64(1)).view(np.int64) ^ -(folded & np.uint64(1)).view(np.int64)
 
 
-def bucket_bounds(codes: np.ndarray, buckets: int) -> np.ndarray:
+def bucket_bounds(codes: np.ndarray, buckets: int, bits: int = 64) -> np.ndarray:
     """Where each bucket's range begins in the sorted codes."""
-    edges = [(b << 64) // buckets for b in range(1, buckets)]
+    edges = [(b << bits) // buckets for b in range(1, buckets)]
     return np.concatenate([[0], np.searchsorted(codes, np.array(edges, dtype=np.uint64)), [len(codes)]]).astype(np.int64)
 
 
 def ask_corpus(chunks: DataFrame, buckets: int, ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
                answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
-               use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+               use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str,
+               bits: int = 64) -> DataFrame:
     """Let every chunk learn what all chunks together know about its codes.
 
     ask(documents) returns the chunk's sorted distinct codes and one non-negative fact for each.
     answer(group, facts) gets the facts of a bucket, sorted by code, with the number of each one's
     code, and returns a non-negative reply to each. use(documents, replies) makes the result rows;
-    replies are in the order of ask.
+    replies are in the order of ask. Codes are below 2^bits; shorter ones travel in fewer bytes.
     """
     def requests(table: pa.Table) -> pa.Table:
         codes, facts = ask(table)
-        bounds = bucket_bounds(codes, buckets)
+        bounds = bucket_bounds(codes, buckets, bits)
         rows = [(b, s, e) for b, (s, e) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if e > s]
         chunk = table["chunk"][0].as_py()
         return pa.table({

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from barflow.session import run_folder
+
 CHUNK_BYTES = 4 << 20
 NO_ID = (1 << 63) - 1
 
@@ -26,4 +28,15 @@ def chunked(docs: DataFrame, chunks: int) -> DataFrame:
 
 def known_id(doc_id: str = "doc_id"):
     """The doc_id as it was given: NO_ID becomes null again."""
-    return F.when(F.col(doc_id) != NO_ID, F.col(doc_id))
+    return F.when(F.expr(doc_id) != NO_ID, F.expr(doc_id))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df as a table in the shared scratch folder and read it back.
+
+    Later steps start from the stored rows, so they neither repeat the work nor depend on the
+    executors that did it.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -113,42 +113,42 @@ def document_features(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
 
 def _enough(common: Column, percent: int) -> Column:
-    """Whether a and b with so many common n-grams are similar enough."""
+    """Whether sets a and b with so many common n-grams are similar enough."""
     return common * (100 + percent) >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set codes whose n-gram sets really are similar."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set codes with what their n-gram sets have in common."""
+    sets = sets.select("set_code", "n_shingles", "n_alone", "shared")
     common = F.size(F.array_intersect("a.shared", "b.shared"))
-    sets = sets.select("set_code", "n_shingles", "shared")
     return (pairs.join(sets.alias("b"), F.col("b.set_code") == pairs.b).join(sets.alias("a"), F.col("a.set_code") == pairs.a)
-            .where(_enough(common, percent)).select(pairs.a, pairs.b))
+            .select(pairs.a, pairs.b, "b.n_shingles", "b.n_alone", common.alias("common"), _enough(common, percent).alias("similar")))
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets, directly or over others.
 
-    Each signature first links its members to the one with the fewest n-grams of its own. Only
-    members that this leaves in different components are then compared with each other, so a
-    large group of near copies costs one comparison for each member and not one for each pair.
+    Each signature first compares its members with one of them, the hub, which has the fewest
+    n-grams of its own. Members of one hub that this leaves in different components are then
+    compared with each other, if what they share with the hub and with anyone else allows a link.
+    So a large group of near copies costs about one comparison for each member, not for each pair.
     """
-    index = sets.select("set_code", "n_shingles", "n_alone", F.explode("signatures").alias("signature"))
-    member = F.struct("n_alone", "set_code", "n_shingles")
-    hubs = index.groupBy("signature").agg(F.count("*").alias("n"), F.min(member).alias("hub")).where("n > 1")
-    known = F.least(F.col("a.n_shingles") - F.col("a.n_alone"), F.col("b.n_shingles") - F.col("b.n_alone"))
-    stars = (index.alias("b").join(hubs.select("signature", "hub.*").alias("a"), "signature")
-             .where(F.col("a.set_code") != F.col("b.set_code")).where(_enough(known, percent))
-             .select(F.col("a.set_code").alias("a"), F.col("b.set_code").alias("b")).distinct())
-    links = stored(_similar(stars, sets, percent), "star-links")
-
-    placed = (index.join(connected_components(links), F.col("node") == F.col("set_code"), "left")
-              .withColumn("component", F.coalesce("component", "set_code")).drop("node"))
-    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = placed.join(split.select("signature"), "signature")
-    rest = (open_members.alias("a").join(open_members.alias("b"), "signature")
-            .where("a.component < b.component").where(_enough(known, percent))
-            .select(F.col("a.set_code").alias("a"), F.col("b.set_code").alias("b")).distinct())
-    return links.union(_similar(rest, sets, percent))
+    index = sets.select("set_code", "n_alone", F.explode("signatures").alias("signature"))
+    hubs = index.groupBy("signature").agg(F.count("*").alias("n"), F.min(F.struct("n_alone", "set_code")).alias("hub")).where("n > 1")
+    stars = (index.join(hubs.select("signature", F.col("hub.set_code").alias("a")), "signature")
+             .where("a != set_code").select("a", F.col("set_code").alias("b")).distinct())
+    stars = stored(_compared(stars, sets, percent), "hub-pairs")
+    links = stars.where("similar").select("a", "b")
+
+    members = (stars.join(connected_components(links), F.col("node") == F.col("b"), "left")
+               .select(F.col("a").alias("hub"), "b", "n_shingles", "common", F.coalesce("component", "b").alias("component"),
+                       (F.col("n_shingles") - F.col("common") - F.col("n_alone")).alias("other")))
+    split = members.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = members.join(split.select("hub"), "hub")
+    most = F.least("a.common", "b.common") + F.least("a.other", "b.other")
+    rest = (members.alias("a").join(members.alias("b"), "hub").where("a.component < b.component").where(_enough(most, percent))
+            .select(F.col("a.b").alias("a"), F.col("b.b").alias("b")).distinct())
+    return links.union(_compared(rest, sets, percent).where("similar").select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

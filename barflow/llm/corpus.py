@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from barflow.session import run_folder
 
@@ -15,18 +15,22 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """A hash of a document's id and text, which tells rows with the same id apart."""
+    return F.xxhash64(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)), text)
+
+
 def chunked(docs: DataFrame, chunks: int) -> DataFrame:
-    """doc_id and text of every document with the number of its chunk.
+    """doc_id, text and key of every document with the number of its chunk.
 
     The chunk follows from the row's content alone, so a recomputed partition gets the same
     chunks. A null doc_id becomes NO_ID, which ranks after every other.
     """
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return docs.select(doc_id.alias("doc_id"), "text").withColumn(
-        "chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", row_key().alias("key")).withColumn(
+        "chunk", F.pmod("key", F.lit(chunks)).cast("int"))
 
 
-def known_id(doc_id: str = "doc_id"):
+def known_id(doc_id: str = "doc_id") -> Column:
     """The doc_id as it was given: NO_ID becomes null again."""
     return F.when(F.expr(doc_id) != NO_ID, F.expr(doc_id))
 

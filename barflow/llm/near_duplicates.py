@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barflow.llm.code_exchange import BUCKET_CODES, ask_corpus
 from barflow.llm.components import connected_components
-from barflow.llm.corpus import CHUNK_BYTES, chunked, known_id, stored, text_size
+from barflow.llm.corpus import CHUNK_BYTES, chunked, known_id, row_key, stored, text_size
 from barflow.llm.words import WORD_BASE, mix, split_words, window_hashes
 from barflow.sources.tables import read_table
 
@@ -24,7 +24,7 @@ WORD_BYTES = 6
 RARE = 24
 GROUP = 32
 MOST_COUNTED = 255
-FEATURES = ("doc_id long, n_shingles long, set_code long, n_alone int, signatures array<long>, "
+FEATURES = ("doc_id long, key long, n_shingles long, set_code long, n_alone int, signatures array<long>, "
             "shared array<long>")
 
 
@@ -103,7 +103,7 @@ def document_features(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
             rows.append((n, code, alone, signatures, shared))
         columns = list(zip(*rows))
         return pa.table({
-            "doc_id": table["doc_id"], "n_shingles": pa.array(columns[0], pa.int64()), "set_code": pa.array(columns[1], pa.int64()),
+            "doc_id": table["doc_id"], "key": table["key"], "n_shingles": pa.array(columns[0], pa.int64()), "set_code": pa.array(columns[1], pa.int64()),
             "n_alone": pa.array(columns[2], pa.int32()), "signatures": pa.array(columns[3], pa.list_(pa.int64())),
             "shared": pa.array(columns[4], pa.list_(pa.int64())),
         })
@@ -151,6 +151,15 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     return links.union(_compared(rest, sets, percent).where("similar").select("a", "b"))
 
 
+def _placed(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """doc_id, key and n_shingles of each document with the code of its component (null: no n-grams)."""
+    features = stored(document_features(docs, shingle, percent), "ngram-sets")
+    sets = features.where("shared is not null").dropDuplicates(["set_code"])
+    found = connected_components(similar_sets(sets, percent))
+    return (features.select("doc_id", "key", "n_shingles", "set_code").join(found, F.col("set_code") == F.col("node"), "left")
+            .select("doc_id", "key", "n_shingles", F.coalesce("component", "set_code").alias("component")))
+
+
 def near_duplicate_classes(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -160,16 +169,25 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 5, percent: int = 80)
     none and links with nothing. Rows with a null doc_id take part and rank last; a component of
     such rows alone has a null component_id. docs needs doc_id and text; other columns are ignored.
     """
-    features = stored(document_features(docs, shingle, percent), "ngram-sets")
-    sets = features.where("shared is not null").dropDuplicates(["set_code"])
-    found = connected_components(similar_sets(sets, percent))
-    placed = (features.select("doc_id", "n_shingles", "set_code").join(found, F.col("set_code") == F.col("node"), "left")
-              .select("doc_id", "n_shingles", F.coalesce("component", "set_code").alias("component")))
+    placed = _placed(docs, shingle, percent)
     first = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(first, "component", "left").select(
         known_id().alias("doc_id"), "n_shingles", known_id("coalesce(component_id, doc_id)").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest doc_id of each component, with all its columns.
+
+    Of rows that agree in doc_id and text one stays, whatever their other columns hold. Texts
+    without words have no partner and stay.
+    """
+    placed = _placed(docs, shingle, percent)
+    keys = (placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+            .select("first.key").union(placed.where("component is null").select("key")).distinct())
+    rows = docs.select(row_key().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"))
+    return rows.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("d.*")
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share 85% of their four-word sequences, as components."""
     return near_duplicate_classes(read_table(spark, root, "documents"), shingle=4, percent=85)

@@ -21,6 +21,7 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SEPARATORS)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
+_LETTERS = np.where((_LOWER >= 128) | np.isin(_LOWER, list(b"abcdefghijklmnopqrstuvwxyz0123456789")), _LOWER, 32).astype(np.uint8)
 
 
 @dataclass
@@ -59,11 +60,21 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, hashed: bool = True) -> Words:
-    """The words of every row, with A-Z lower-cased if asked."""
+def plain_letters(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with Latin capitals lower-cased and ASCII punctuation turned into spaces."""
+    data = _LETTERS[data]
+    capital = np.flatnonzero(data[:-1] == 0xC3) + 1  # À-Þ are C3 80 to C3 9E, but for the sign at C3 97
+    data[capital[(data[capital] <= 0x9E) & (data[capital] != 0x97)]] += 0x20
+    return data
+
+
+def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, letters: bool = False) -> Words:
+    """The words of every row, if asked with A-Z lower-cased, or of plain letters and digits alone."""
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
+    if letters:
+        data = plain_letters(data)
     inside = ~_IS_SPACE[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True
@@ -72,7 +83,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, hashed:
     closes[:-1] &= ~inside[1:] | first[1:-1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
-    return Words(data, offsets, start, end, row, _hash_ranges(data, start, end) if hashed else np.empty(0, np.uint64))
+    return Words(data, offsets, start, end, row, _hash_ranges(data, start, end))
 
 
 def _powers(base: int, n: int) -> np.ndarray:

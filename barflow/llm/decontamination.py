@@ -8,13 +8,14 @@ most of the item's words in order, or half of them and the answer.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from barflow.llm.words import split_words
+from barflow.llm.words import Words, slices, split_words
 from barflow.sources.tables import read_table
 
 FEATURE_BITS = 18
@@ -25,7 +26,9 @@ NEAR = 0.4
 SAME_WORDS = 0.8
 REWORDED = 0.5
 ITEMS_AT_ONCE = 20_000
-SLICE = 1 << 15
+SLICE_BYTES = 2 << 20
+PASSAGES_AT_ONCE = 1 << 14
+TELLING_SHARE = 0.8
 LEAKS = "array<struct<item_id: bigint, cosine: double, shared_words: double, has_answer: boolean>>"
 
 
@@ -33,82 +36,102 @@ def _features(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
-def _half_sums(texts: pa.Array, column: np.ndarray, values: np.ndarray):
-    """Words of the texts, and for each half passage its row, first word and sum of values by column."""
+def _passages(texts: pa.Array, column: np.ndarray, values: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the texts, and the row, first word and vector of each passage that holds a word with a column.
+
+    A passage is two halves of HALF_PASSAGE words; passages overlap by one half.
+    """
     words = split_words(texts, letters=True)
     per_row = words.per_row
-    first_word = np.cumsum(per_row) - per_row
-    halves = -(-per_row // HALF_PASSAGE)
+    first_word, halves = np.cumsum(per_row) - per_row, per_row // HALF_PASSAGE + 1
     first_half = np.cumsum(halves) - halves
-    half = first_half[words.row] + (np.arange(len(words.row)) - first_word[words.row]) // HALF_PASSAGE
     own = column[_features(words.code)]
-    half, own = half[own >= 0], own[own >= 0]
-    sums = np.zeros((int(halves.sum()), values.shape[1]), dtype=np.float32)
-    for k in range(0, len(own), SLICE):
-        part = half[k:k + SLICE]
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        sums[part[starts]] += np.add.reduceat(values[own[k:k + SLICE]], starts, axis=0)
-    row = np.repeat(np.arange(len(per_row)), halves)
-    return words, row, first_word[row] + (np.arange(len(row)) - first_half[row]) * HALF_PASSAGE, sums
-
-
-def _passages(texts: pa.Array, column: np.ndarray, values: np.ndarray):
-    """As _half_sums, for passages of two halves that overlap by one."""
-    words, row, start, sums = _half_sums(texts, column, values)
-    after = np.flatnonzero(row[1:] == row[:-1])
+    at = np.flatnonzero(own >= 0)
+    row = words.row[at]
+    half = first_half[row] + (at - first_word[row]) // HALF_PASSAGE
+    starts = np.flatnonzero(np.diff(half, prepend=-1))
+    if not len(starts):
+        return words, starts, starts, np.empty((0, values.shape[1]), np.float32)
+    sums = np.add.reduceat(values[own[at]], starts, axis=0)
+    row, half = row[starts], half[starts]
+    after = np.flatnonzero((half[1:] == half[:-1] + 1) & (row[1:] == row[:-1]))
     sums[after] += sums[after + 1]  # the right side is read before any sum changes
-    alone = np.append(row[1:] != row[:-1], True) & np.append(False, row[1:] == row[:-1])
-    return words, row[~alone], start[~alone], sums[~alone]
+    return words, row, first_word[row] + (half - first_half[row]) * HALF_PASSAGE, sums
 
 
 def _counted(texts: DataFrame, column: np.ndarray) -> np.ndarray:
     """In how many texts each column's words occur."""
     n = int(column.max(initial=-1)) + 1
 
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n, dtype=np.int64)
         for batch in batches:
-            words = split_words(batch.column(0), letters=True)
-            own = column[_features(words.code)]
-            pairs = np.unique(words.row[own >= 0] * n + own[own >= 0])
-            total += np.bincount(pairs % n, minlength=n) if n else 0
+            for _, part in slices(batch.column(0), SLICE_BYTES):
+                words = split_words(part, letters=True)
+                own = column[_features(words.code)]
+                row, own = words.row[own >= 0], own[own >= 0]
+                for low in range(0, len(part), rows_at_once):
+                    a, b = np.searchsorted(row, [low, low + rows_at_once])
+                    held = np.zeros((min(rows_at_once, len(part) - low), n), dtype=bool)
+                    held[row[a:b] - low, own[a:b]] = True
+                    total += held.sum(axis=0)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found], pa.int64())], ["at", "n"])
 
+    rows_at_once = max(1, (8 << 20) // n)
     out = np.zeros(n, dtype=np.int64)
     for r in texts.select("text").mapInArrow(count, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
         out[r["at"]] = r["n"]
     return out
 
 
+def _telling_columns(texts: DataFrame, column: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The columns of the rarest words of each benchmark passage, up to TELLING_SHARE of its squared weights."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = split_words(batch.column(0), letters=True)
+            own = column[_features(words.code)]
+            ends = np.cumsum(words.per_row)
+            best = [np.empty(0, np.int64)]
+            for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+                for k in range(start, end, HALF_PASSAGE):
+                    some = np.unique(own[k:min(k + 2 * HALF_PASSAGE, end)])
+                    some = some[np.argsort(-weight[some], kind="stable")]
+                    share = np.cumsum(weight[some] ** 2)
+                    best.append(some[:np.searchsorted(share, TELLING_SHARE * share[-1]) + 1])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(best)), pa.int64())], ["at"])
+
+    return np.array(sorted(r["at"] for r in texts.select("text").mapInArrow(pick, "at long").distinct().collect()), dtype=np.int64)
+
+
 def latent_space(texts: DataFrame, column: np.ndarray, weight: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Randomised SVD of the texts' TF-IDF passages: their main directions, one column each.
 
     Each round multiplies a thin matrix by the passages and back, task by task, and adds the parts
     up in Spark by blocks of rows; the driver only holds that thin matrix.
     """
-    n = len(weight)
+    n, block = len(weight), 4096
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((n, min(rank, n))))[0].astype(np.float32)
-    block = 4096
+    schema = "at int, part binary"
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in parts["part"])
+        return pa.table({"at": parts["at"][:1].cast(pa.int32()), "part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
     for _ in range(ROUNDS + 1):
-        def multiply(batches, basis=basis):
+        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
             for batch in batches:
                 words, row, start, sums = _passages(batch.column(0), column, basis * weight[:, None])
-                norm = np.ones(len(row), dtype=np.float32)
-                for k, (r, s) in enumerate(zip(row, start)):
-                    own = column[_features(words.code[s:min(s + 2 * HALF_PASSAGE, np.searchsorted(words.row, r, "right"))])]
-                    own = own[own >= 0]
-                    norm[k] = np.sqrt((np.bincount(own, weight[own]) ** 2).sum()) or 1
-                    np.add.at(total, own, weight[own, None] * sums[k] / norm[k] ** 2)
+                ends = np.cumsum(words.per_row)
+                for r, s, vector in zip(row.tolist(), start.tolist(), sums):
+                    own = column[_features(words.code[s:min(s + 2 * HALF_PASSAGE, int(ends[r]))])]
+                    own, times = np.unique(own[own >= 0], return_counts=True)
+                    entries = weight[own] * times
+                    total[own] += entries[:, None] * vector / (entries ** 2).sum()
             for k in range(0, n, block):
                 yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([total[k:k + block].tobytes()], pa.binary())], ["at", "part"])
 
-        def add(parts: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in parts["part"])
-            return pa.table({"at": parts["at"][:1].cast(pa.int32()), "part": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-        schema = "at int, part binary"
         parts = texts.select("text").mapInArrow(multiply, schema).groupBy("at").applyInArrow(add, schema).orderBy("at").collect()
         basis = np.linalg.qr(np.frombuffer(b"".join(p.part for p in parts), np.float32).reshape(n, -1))[0].astype(np.float32)
     return basis
@@ -127,15 +150,12 @@ class Items:
     answers: list[list[int]]
 
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-
 def benchmark_index(benchmark: DataFrame, docs: DataFrame) -> list[Items]:
     """The benchmark ready for search, in blocks of about ITEMS_AT_ONCE items.
 
     benchmark has item_id and text, and may have answer; without one, an item's last sentence is
-    its answer. Words weigh by their rarity among all documents. At most 2^FEATURE_BITS word
+    its answer. Words weigh by their rarity among all documents, and only the rarest ones of each
+    passage take part in the search. At most 2^FEATURE_BITS word
     columns and RANK directions exist, which bounds what is broadcast.
     """
     benchmark = benchmark.where("text is not null")
@@ -152,17 +172,25 @@ def benchmark_index(benchmark: DataFrame, docs: DataFrame) -> list[Items]:
         return []
     column[known] = np.arange(len(known))
     documents = docs.count()
-    weight = np.log((documents + 1) / (np.minimum(_counted(docs, column), documents) + 0.5)).astype(np.float32)
+    weight = np.log((documents + 1) / (_counted(docs, column) + 0.5)).astype(np.float32)
+    telling = _telling_columns(items, column, weight)
+    if not len(telling):
+        return []
+    column[:], weight = -1, weight[telling]
+    column[np.array(known)[telling]] = np.arange(len(telling))
     values = latent_space(items, column, weight) * weight[:, None]
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     out = []
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         texts = pa.array([r.text for r in rows], pa.string())
-        words, row, _, sums = _passages(texts, column, values)
+        words, row, start, sums = _passages(texts, column, values)
+        ends = np.cumsum(words.per_row)
+        whole = (start == (ends - words.per_row)[row]) | (start + HALF_PASSAGE < ends[row])  # no short ends of longer items
+        row, sums = row[whole], sums[whole]
         answers = split_words(pa.array([r.answer for r in rows], pa.string()), letters=True)
         by_row = lambda w: [part.tolist() for part in np.split(w.code, np.cumsum(w.per_row)[:-1])] if rows else []
-        out.append(Items(column, values, row, _unit(sums), [r.item_id for r in rows], by_row(words), by_row(answers)))
+        out.append(Items(column, values, row, sums, [r.item_id for r in rows], by_row(words), by_row(answers)))
     return out
 
 
@@ -194,14 +222,18 @@ def find_leaks(text: Column | str, items: Items, spark: SparkSession) -> Column:
     @F.arrow_udf(LEAKS)
     def leaks(texts: pa.Array) -> pa.Array:
         items = shared.value
+        sizes = np.maximum(np.linalg.norm(items.vectors, axis=1, keepdims=True), 1e-9)
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        for k in range(0, len(texts), 512):
-            words, row, start, sums = _passages(texts[k:k + 512], items.column, items.values)
+        for k, part in slices(texts, SLICE_BYTES):
+            words, row, start, sums = _passages(part, items.column, items.values)
             ends = np.cumsum(words.per_row)
             best: dict[tuple[int, int], dict] = {}
-            for low in range(0, len(row), SLICE):
-                near = _unit(sums[low:low + SLICE]) @ items.vectors.T
-                for passage, vector in np.argwhere(near >= NEAR).tolist():
+            for low in range(0, len(row), PASSAGES_AT_ONCE):
+                some = sums[low:low + PASSAGES_AT_ONCE]
+                length = np.maximum(np.linalg.norm(some, axis=1, keepdims=True), 1e-9)
+                cosine = some @ (items.vectors / sizes).T / length
+                # A passage with one word of an item points its way, but doesn't go as far.
+                for passage, vector in np.argwhere(cosine * np.minimum(1, length / sizes.T) >= NEAR).tolist():
                     item, at = int(items.owner[vector]), low + passage
                     own, r = items.words[item], int(row[at])
                     from_, to = max(int(start[at]) - len(own), int(ends[r - 1]) if r else 0), min(int(start[at]) + 2 * HALF_PASSAGE + len(own), int(ends[r]))
@@ -209,7 +241,7 @@ def find_leaks(text: Column | str, items: Items, spark: SparkSession) -> Column:
                     share = common_subsequence(own, region) / len(own)
                     answered = share >= REWORDED and _contains(region, items.answers[item])
                     if (share >= SAME_WORDS or answered) and share > best.get((r, item), {"shared_words": 0})["shared_words"]:
-                        best[r, item] = {"item_id": items.ids[item], "cosine": float(near[passage, vector]), "shared_words": share, "has_answer": answered}
+                        best[r, item] = {"item_id": items.ids[item], "cosine": float(cosine[passage, vector]), "shared_words": share, "has_answer": answered}
             for (r, _), leak in best.items():
                 found[k + r].append(leak)
         return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("shared_words", pa.float64()), ("has_answer", pa.bool_())])))

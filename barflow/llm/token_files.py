@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from barflow.llm.corpus import CHUNK_BYTES, NO_ID, known_id, text_size
-from barflow.llm.words import split_words
+from barflow.llm.words import slices, split_words
 from barflow.session import run_folder
 from barflow.sources.tables import read_table
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 8 << 20
 WORDS_AT_ONCE = 1 << 14
 END_ID = 2
 CHUNK = "part int, chunk int, n_ids long, doc_ids array<long>, sizes array<int>, planes array<array<binary>>"
@@ -42,10 +42,10 @@ ARROW_CHUNK = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("n_ids",
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each closed by end_id, and their number for each text.
 
-    The tokenizer must treat white space as nothing but a boundary; each distinct word is then
-    encoded once.
+    The tokenizer must split texts at white space, which has no ids of its own, and between letters
+    and punctuation. Each distinct word is then encoded once.
     """
-    words = split_words(texts)
+    words = split_words(texts, stops=True)
     _, first, number = np.unique(words.code, return_index=True, return_inverse=True)
     data, parts, lengths = words.data.tobytes(), [], []
     for k in range(0, len(first), WORDS_AT_ONCE):
@@ -88,8 +88,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode every whole text with the tokenizers file, close it with end_id and write a token set to a new folder.
 
     A null or empty text is its end id alone. Rows that share a doc_id stay apart, ordered by a hash
-    of their text; those with a null doc_id come last. docs needs doc_id and text. The tokenizer
-    must ignore white space but for splitting words there.
+    of their text; those with a null doc_id come last. docs needs doc_id and text. See
+    encode_texts for what the tokenizer must do.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -107,10 +107,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             return pa.RecordBatch.from_pylist([row], schema=ARROW_CHUNK)
 
         for batch in batches:
-            for k in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(k, ROWS_AT_ONCE)
-                part = rows.column("part")[0].as_py()
-                held.append((rows.column("doc_id").to_numpy(), *encode_texts(rows.column("text"), tokenizer, end_id)))
+            for k, texts in slices(batch.column("text"), BYTES_AT_ONCE):
+                part = batch.column("part")[k].as_py()
+                held.append((batch.column("doc_id")[k:k + len(texts)].to_numpy(), *encode_texts(texts, tokenizer, end_id)))
                 if sum(len(ids) for _, ids, _ in held) >= CHUNK_IDS:
                     yield written()
                     held, chunk = [], chunk + 1

@@ -7,10 +7,12 @@ instead of a Python loop over its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SEPARATORS = b"\t\n\x0b\x0c\r "
 BLOCK_BYTES = 1 << 18
@@ -21,6 +23,8 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SEPARATORS)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
+_IS_LETTER = np.isin(_LOWER, list(b"abcdefghijklmnopqrstuvwxyz"))
+_IS_STOP = np.isin(np.arange(256), list(b",.;:!?%*#$"))
 _LETTERS = np.where((_LOWER >= 128) | np.isin(_LOWER, list(b"abcdefghijklmnopqrstuvwxyz0123456789")), _LOWER, 32).astype(np.uint8)
 
 
@@ -60,6 +64,20 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
+    """The rows in pieces of about size bytes of text, each with the number of its first row.
+
+    Spark hands over rows by number, and their texts may be long; this bounds what a step holds.
+    """
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield start, texts[start:stop]
+        start = stop
+
+
 def plain_letters(data: np.ndarray) -> np.ndarray:
     """UTF-8 bytes with Latin capitals lower-cased and ASCII punctuation turned into spaces."""
     data = _LETTERS[data]
@@ -68,8 +86,11 @@ def plain_letters(data: np.ndarray) -> np.ndarray:
     return data
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, letters: bool = False) -> Words:
-    """The words of every row, if asked with A-Z lower-cased, or of plain letters and digits alone."""
+def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, letters: bool = False, stops: bool = False) -> Words:
+    """The words of every row, if asked with A-Z lower-cased, or of plain letters and digits alone.
+
+    With stops, a punctuation mark after one of the letters A-Z and a-z starts a word of its own.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
@@ -78,6 +99,8 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, letters:
     inside = ~_IS_SPACE[data]
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True
+    if stops:
+        first[1:-1] |= _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1] | first[1:-1]
     closes[:-1] &= ~inside[1:] | first[1:-1]

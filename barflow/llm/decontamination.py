@@ -246,7 +246,8 @@ def find_leaks(text: Column | str, items: Items, spark: SparkSession) -> Column:
                 found[k + r].append(leak)
         return pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("cosine", pa.float64()), ("shared_words", pa.float64()), ("has_answer", pa.bool_())])))
 
-    return leaks(F.col(text) if isinstance(text, str) else text)
+    # As one that may vary, the function isn't run again for each condition on its result.
+    return leaks.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def predict_language(text: Column | str, model: LanguageModel | None) -> Column:
     nothing = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     if model is None:
         return nothing
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predicted(text)).otherwise(nothing)
+    # As one that may vary, the function isn't run again for each use of its result.
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predicted.asNondeterministic()(text)).otherwise(nothing)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

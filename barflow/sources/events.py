@@ -19,8 +19,12 @@ RECORD_SCHEMA = (
 
 
 def payload_ok(col: str = "payload"):
-    """True when the payload parses as JSON."""
-    return F.get_json_object(F.col(col), "$").isNotNull()
+    """True when the payload is one JSON value and nothing else.
+
+    Inside brackets, text after the value makes the array invalid or longer.
+    """
+    array = F.concat(F.lit("["), F.col(col), F.lit("]"))
+    return F.coalesce(F.try_parse_json(array).isNotNull() & (F.json_array_length(array) == 1), F.lit(False))
 
 
 def arrival_records(events: DataFrame) -> DataFrame:

@@ -131,7 +131,8 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
         cut[f"__cell_{col}"] = F.when(pos > 0, F.try_element_at(cells, pos))
     cur = cur.withColumns(cut)
 
-    w_date = Window.partitionBy(*series, "date_text").orderBy("text", "line_no")
+    # Headers are apart, so a header line that comes again among the bars isn't taken for a copy.
+    w_date = Window.partitionBy(*series, "is_data", "date_text").orderBy("text", "line_no")
     w_date_all = w_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     data_text = F.when(F.col("is_data"), F.col("text"))
     cur = cur.withColumns({

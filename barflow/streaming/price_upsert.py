@@ -4,8 +4,7 @@ Prints arrive in any order and possibly more than once.  Each micro-batch:
 
 1. reduces its prints to the latest per (symbol, date), NaN prices as NULL;
 2. reads only the month partitions of the current table that the batch
-   touches (a semi-join on ``month``, which Spark turns into partition
-   pruning), and keeps per key the print with the later ``updated_at``;
+   touches, and keeps per key the print with the later ``updated_at``;
 3. writes the merged partitions to a staging folder named after the batch,
    then replaces those month partitions of the table with dynamic partition
    overwrite (copy-on-write by calendar month: late revisions reach back
@@ -13,8 +12,9 @@ Prints arrive in any order and possibly more than once.  Each micro-batch:
    symbols is a file-sized unit).
 
 Staging first means the table is never read and overwritten by the same job.
-Replaying a batch after a failure recomputes and rewrites the same
-partitions, so the effect is exactly once; repeated prints change nothing and
+A replayed batch whose staging is complete is published again as it is, even if
+the failure left the table without some of its months, so the effect is exactly
+once; repeated prints change nothing and
 late prints only win when they are newer.  The staged batches remain as a log
 of what each batch changed.
 """
@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
-from pyspark.sql.utils import AnalysisException
 
-from barflow.session import run_folder
+from barflow.session import exists, run_folder
 from barflow.sources.vendor import BAR_COLUMNS, PRICE_COLUMNS, nan_to_null
 from barflow.streaming.common import table_stream
 
@@ -70,17 +69,19 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
 def merge_batch(spark: SparkSession, prints: DataFrame, table_root: str, batch_id: int) -> None:
     """Upsert one batch of prints into the current-bars table below ``table_root``."""
     incoming = latest_prints(prints).withColumn("month", F.trunc("date", "month"))
-    try:
-        current = _stored(spark, table_root)
-        touched = incoming.select("month").distinct()
-        kept = current.join(touched, "month", "left_semi").drop("month")
-        merged = _latest(kept.unionByName(incoming.drop("month"))).withColumn("month", F.trunc("date", "month"))
-    except AnalysisException:
+    # The batch's content is part of the name: another stream's batch of this number is not a replay.
+    content = F.sum(F.xxhash64("symbol", "date", "updated_at", *BAR_COLUMNS).cast("decimal(38,0)")).alias("content")
+    months = incoming.groupBy("month").agg(content).collect()
+    mark = sum(int(r.content) for r in months) % (1 << 64)
+    staging = f"{table_root}/staging/batch_id={batch_id}/content={mark:016x}"
+    if not exists(spark, f"{staging}/_SUCCESS"):
         merged = incoming
-    staging = f"{table_root}/staging/batch_id={batch_id}"
-    merged.select(*[f.name for f in TABLE_SCHEMA.fields]).write.mode("overwrite").parquet(staging)
+        if exists(spark, f"{table_root}/current"):
+            kept = _stored(spark, table_root).where(F.col("month").isin([r.month for r in months])).drop("month")
+            merged = _latest(kept.unionByName(incoming.drop("month"))).withColumn("month", F.trunc("date", "month"))
+        merged.select(*[f.name for f in TABLE_SCHEMA.fields]).write.mode("overwrite").parquet(staging)
     (spark.read.schema(TABLE_SCHEMA).parquet(staging)
-     .repartition("month").sortWithinPartitions("month", "symbol", "date")
+     .hint("rebalance", F.col("month")).sortWithinPartitions("month", "symbol", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(f"{table_root}/current"))
 

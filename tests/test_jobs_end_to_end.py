@@ -83,7 +83,8 @@ def test_arrival_cleaning_triggers_once(spark):
     assert len(keys) == len(set(keys))
     notified = event_jobs.landing_filter(spark, root).select("object_key").distinct().count()
     assert got.select("object_key").distinct().count() == notified
-    assert got.where("status_code = 200 AND trusted_rows = 0").count() <= got.count()
+    assert got.where("status_code <> 200 AND trusted_rows > 0").count() == 0
+    assert got.where("status_code = 200 AND trusted_rows > 0").count() > 0
 
 
 def test_dedup_counts_every_delivery(spark):

@@ -109,8 +109,8 @@ def latest_trusted_per_ticker(spark: SparkSession, root: str) -> DataFrame:
     ann = annotated(spark, root)
     latest = (landing.file_status(ann).where(F.col("status_code") == 200)
               .groupBy("ticker").agg(F.max("snapshot_date").alias("snapshot_date")))
-    rows = _trusted_with_version(landing.valid_bars(ann))
-    return rows.join(latest, ["ticker", "snapshot_date"], "left_semi").select(
+    newest = landing.valid_bars(ann).join(latest, ["ticker", "snapshot_date"], "left_semi")
+    return _trusted_with_version(newest).select(
         "ticker", "snapshot_date", *[c for c in trusted.TRUSTED_OUTPUT if c not in SERIES])
 
 

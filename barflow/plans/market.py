@@ -32,9 +32,14 @@ def prices(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "daily_prices")
 
 
-def bars(spark: SparkSession, root: str) -> DataFrame:
+def single_bars(spark: SparkSession, root: str) -> DataFrame:
     """Current bars: latest print per (symbol, date), NaN as NULL."""
-    return by_series(vendor.latest_bars(prices(spark, root)).select(*BAR_OUTPUT), KEYS)
+    return vendor.latest_bars(prices(spark, root)).select(*BAR_OUTPUT)
+
+
+def bars(spark: SparkSession, root: str) -> DataFrame:
+    """Current bars with each symbol's history in one partition, for windows over series."""
+    return by_series(single_bars(spark, root), KEYS)
 
 
 def current_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +64,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     """Weekday (Monday 0) and month of every bar."""
-    return ind.calendar_features(bars(spark, root)).select("symbol", "date", "day_of_week_num", "month_num")
+    return ind.calendar_features(single_bars(spark, root)).select("symbol", "date", "day_of_week_num", "month_num")
 
 
 def sma(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +149,7 @@ def trusted_features(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """Bars with every price and the volume present."""
-    return cleaning.drop_incomplete(bars(spark, root), ("open", "high", "low", "close", "volume"))
+    return cleaning.drop_incomplete(single_bars(spark, root), ("open", "high", "low", "close", "volume"))
 
 
 def drop_non_finite(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +164,7 @@ def feature_target_split(spark: SparkSession, root: str) -> DataFrame:
 
 def price_volume_series(spark: SparkSession, root: str) -> DataFrame:
     """Close and volume by date, the data behind the price and volume chart."""
-    return cleaning.price_volume_series(bars(spark, root), KEYS, ORDER)
+    return cleaning.price_volume_series(single_bars(spark, root), KEYS, ORDER)
 
 
 def series_head(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +233,7 @@ def redundant_features(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_close_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate close quartiles per symbol with bounded rank error."""
-    return stats.approx_quartiles(bars(spark, root), "close", KEYS)
+    return stats.approx_quartiles(single_bars(spark, root), "close", KEYS)
 
 
 def _model_rows(spark: SparkSession, root: str) -> DataFrame:

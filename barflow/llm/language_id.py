@@ -21,6 +21,7 @@ SLOT_BITS = 14
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 80
 RIDGE = 1e-3
+PARTS = 64
 BATCH = 256
 UNKNOWN = "und"
 PREDICTION = "struct<language: string, score: double>"
@@ -61,9 +62,12 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     The texts are chosen by a hash of their doc_id, so refits agree. Rows without lang or text
     teach nothing. What reaches the driver is one bit for each letter sequence and chosen text.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language))
+              .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))))
+    for keys in (["lang", "part"], ["lang"]):  # a frequent language is narrowed down in parts first
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    chosen = chosen.drop("part")
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:

@@ -12,12 +12,19 @@ def _pulled(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
     links = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-             .union(least.where("low < a").select("a", F.col("low").alias("b"))).where("a > b").distinct())
+             .union(least.where("low < a").select("a", F.col("low").alias("b"))).where("a > b"))
     least = links.groupBy("a").agg(F.min("b").alias("low"))
     return (links.join(least, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(least.select("a", F.col("low").alias("b"))).distinct())
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link and points at a node that has none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    open_nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("low")).where("up > 1 or up > low")
+    return open_nodes.agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns node and component, its smallest reachable node, for every node of links (a, b) but roots.
 
@@ -26,10 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     longest path. No group is gathered: nodes with very many links are only aggregated and joined.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    state = None
-    while True:
-        links = stored(links, "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state, links = now, _pulled(links)
+    links = stored(links, "components")
+    while not _settled(links):
+        links = stored(_pulled(links), "components")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

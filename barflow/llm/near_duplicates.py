@@ -138,9 +138,9 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     stars = (index.join(hubs.select("signature", F.col("hub.set_code").alias("a")), "signature")
              .where("a != set_code").select("a", F.col("set_code").alias("b")).distinct())
     stars = stored(_compared(stars, sets, percent), "hub-pairs")
-    links = stars.where("similar").select("a", "b")
+    near = connected_components(stars.where("similar").select("a", "b"))
 
-    members = (stars.join(connected_components(links), F.col("node") == F.col("b"), "left")
+    members = (stars.join(near, F.col("node") == F.col("b"), "left")
                .select(F.col("a").alias("hub"), "b", "n_shingles", "common", F.coalesce("component", "b").alias("component"),
                        (F.col("n_shingles") - F.col("common") - F.col("n_alone")).alias("other")))
     split = members.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -148,7 +148,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     most = F.least("a.common", "b.common") + F.least("a.other", "b.other")
     rest = (members.alias("a").join(members.alias("b"), "hub").where("a.component < b.component").where(_enough(most, percent))
             .select(F.col("a.b").alias("a"), F.col("b.b").alias("b")).distinct())
-    return links.union(_compared(rest, sets, percent).where("similar").select("a", "b"))
+    return near.union(_compared(rest, sets, percent).where("similar").select("a", "b")).toDF("a", "b")
 
 
 def _placed(docs: DataFrame, shingle: int, percent: int) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.keys import landing_key
-from barflow.plans.landing_jobs import clean_lines_to_trusted
+from barflow.functions.keys import EXCHANGE_SUFFIX, landing_key
+from barflow.plans.landing_jobs import annotated, clean_lines_to_trusted
 from barflow.session import run_folder
-from barflow.sources import extraction, trusted
+from barflow.sources import extraction, landing, trusted
 from barflow.sources.tables import read_table
 
 
@@ -41,8 +41,16 @@ def landing_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_extraction(spark: SparkSession, root: str, landing_root: str) -> DataFrame:
-    """Snapshot every request, write one landing file per successful object key, return the statuses."""
-    snap, status = _status(spark, root)
+    """Snapshot every request, write one landing file per successful object key, return the statuses.
+
+    The snapshots are stored first, since the files, their owners and the statuses all need them.
+    """
+    requests, prices = _inputs(spark, root)
+    snap = extraction.history_snapshot(requests, prices)
+    folder = run_folder(spark, "snapshots")
+    snap.write.parquet(folder)
+    snap = spark.read.schema(snap.schema).parquet(folder)
+    status = extraction.snapshot_status(requests, snap)
     winners = extraction.landing_winners(status)
     extraction.write_landing_files(extraction.landing_file_lines(snap, winners, status), landing_root)
     return status.select("request_id", "symbol", "as_of", "status_code", "row_count",
@@ -84,6 +92,21 @@ def extraction_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         ~(F.col("in_requests") & F.col("in_landing")))
 
 
+def stale_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, its newest run date with a valid landed file and how many scheduled runs came later.
+
+    A ticker without any valid file has a null date, and all its runs count. Retries of a run date count once.
+    """
+    status = landing.file_status(annotated(spark, root))
+    newest = status.groupBy("ticker").agg(
+        F.max(F.when(F.col("status_code") == 200, F.col("snapshot_date"))).alias("newest_valid_date"))
+    runs = read_table(spark, root, "extraction_requests").select(
+        F.replace("symbol", F.lit(EXCHANGE_SUFFIX), F.lit("")).alias("ticker"), "as_of").distinct()
+    later = F.coalesce(F.col("as_of") > F.col("newest_valid_date"), F.col("as_of").isNotNull())
+    return (newest.join(runs, "ticker", "full_outer").groupBy("ticker", "newest_valid_date")
+            .agg(F.count_if(later).alias("runs_since")))
+
+
 def extraction_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     """The daily chain end to end: extract snapshots, land CSV files, clean them into trusted rows.
 

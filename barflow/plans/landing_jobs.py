@@ -13,6 +13,7 @@ from barflow.operators import dataset, stats
 from barflow.plans import features
 from barflow.session import run_folder
 from barflow.sources import landing, trusted
+from barflow.sources.history import upsert_history
 from barflow.sources.tables import read_table
 
 SERIES = ("snapshot_date", "ticker")
@@ -74,13 +75,14 @@ def clean_lines_to_trusted(spark: SparkSession, lines: DataFrame, out: str) -> D
     """Clean the current files among ``lines``; write the trusted and status tables below ``out``.
 
     Returns the status table: 200 or 500 with a reason per current file.  A
-    rerun replaces each file's earlier output partition.  The annotated lines
+    rerun replaces both tables, so nothing stays of a file that has turned
+    invalid.  The annotated lines
     feed both the features and the status, so they are cached for the run.
     """
     ann = landing.annotate_lines(lines).persist()
     try:
         rows = _trusted_with_version(landing.valid_bars(ann))
-        trusted.write_trusted_rows(rows, out)
+        trusted.write_trusted_rows(rows, out, replace_all=True)
         counts = trusted.read_trusted_rows(spark, out).groupBy(*SERIES, "version_id").agg(
             F.count(F.lit(1)).alias("trusted_rows"))
         status = (landing.file_status(ann).join(counts, [*SERIES, "version_id"], "left")
@@ -114,23 +116,9 @@ def latest_trusted_per_ticker(spark: SparkSession, root: str) -> DataFrame:
         "ticker", "snapshot_date", *[c for c in trusted.TRUSTED_OUTPUT if c not in SERIES])
 
 
-def merge_history(history: DataFrame | None, new_bars: DataFrame) -> DataFrame:
-    """Upsert bars into a (ticker, date) history: the greatest snapshot_date wins, values as a whole.
-
-    Missing values of the winner stay missing; an older snapshot never fills them.
-    """
-    cols = ["open", "high", "low", "close", "volume"]
-    both = new_bars.select("ticker", "date", *cols, F.col("snapshot_date").alias("source_snapshot_date"))
-    if history is not None:
-        both = history.select("ticker", "date", *cols, "source_snapshot_date").unionByName(both)
-    best = both.groupBy("ticker", "date").agg(F.max(F.struct("source_snapshot_date", *cols)).alias("__b"))
-    return best.select("ticker", "date", *[F.col(f"__b.{c}").alias(c) for c in cols],
-                       F.col("__b.source_snapshot_date").alias("source_snapshot_date"))
-
-
 def landing_history_merge(spark: SparkSession, root: str) -> DataFrame:
     """One bar history per ticker from all valid current files; the newest snapshot wins."""
-    return merge_history(None, landing.valid_bars(annotated(spark, root)))
+    return upsert_history(spark, landing.valid_bars(annotated(spark, root)), run_folder(spark, "bar_history"))
 
 
 def snapshot_revisions(spark: SparkSession, root: str) -> DataFrame:

@@ -225,3 +225,15 @@ SELECT t.object_key, t.version_id,
 FROM trig t LEFT JOIN files f ON f.object_key = t.object_key AND f.version_id = t.version_id
 LEFT JOIN n ON n.version_id = t.version_id
 """
+
+STALE_TICKERS = f"""
+WITH status AS ({FILE_STATUS}),
+files AS (SELECT DISTINCT version_id, ticker, snapshot_date FROM landing_lines),
+newest AS (
+    SELECT ticker, max(CASE WHEN status_code = 200 THEN snapshot_date END) AS newest_valid_date
+    FROM files LEFT JOIN status USING (version_id) GROUP BY ticker),
+runs AS (SELECT DISTINCT replace(symbol, '.SA', '') AS ticker, as_of FROM extraction_requests)
+SELECT ticker, newest_valid_date,
+       count(as_of) FILTER (WHERE newest_valid_date IS NULL OR as_of > newest_valid_date) AS runs_since
+FROM newest FULL JOIN runs USING (ticker) GROUP BY ticker, newest_valid_date
+"""

@@ -63,6 +63,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in milliseconds since 1970; None if it does not exist."""
+    if not exists(spark, path):
+        return None
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).getModificationTime()
+
+
 def by_series(df, keys):
     """Hash-partition rows by series keys into ``spark.sql.shuffle.partitions`` partitions.
 

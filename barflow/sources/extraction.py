@@ -14,10 +14,13 @@ over many join keys instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.keys import landing_key
+from barflow.functions.keys import LANDING_PREFIX, landing_key
 from barflow.sources.vendor import BAR_COLUMNS, PRICE_COLUMNS, nan_to_null
 
 HISTORY_MONTHS = 120
@@ -92,54 +95,68 @@ def landing_file_lines(snapshot: DataFrame, winners: DataFrame, status: DataFram
     return header.unionByName(body)
 
 
+def _publish(spark: SparkSession, staged: str, root: str) -> None:
+    """Move each staged file to its object key below ``root``, replacing the file of an earlier run."""
+    gateway, conf = spark.sparkContext._gateway, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = gateway.jvm.org.apache.hadoop.fs
+    replace = gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    source = hadoop.Path(staged)
+    system = source.getFileSystem(conf)
+    files = hadoop.FileContext.getFileContext(system.getUri(), conf)
+    system.mkdirs(hadoop.Path(f"{root}/{LANDING_PREFIX}"))
+    found = system.listFiles(source, True)
+    while found.hasNext():
+        path = found.next().getPath()
+        if path.getName().startswith("part-"):
+            folder, name = (unquote(p.getName().partition("=")[2]) for p in (path.getParent().getParent(), path.getParent()))
+            target = hadoop.Path(f"{root}/{LANDING_PREFIX}{folder}/{name}")
+            system.mkdirs(target.getParent())
+            files.rename(path, target, replace)
+    system.delete(source, True)
+
+
 def write_landing_files(lines: DataFrame, root: str) -> None:
-    """Write one text file per object key below ``root``.
+    """Write each object key as one text file, ``<root>/landing/<dd-MM-yyyy>/<name>``.
 
-    ``landing/<dd-MM-yyyy>/<name>`` becomes the partition folder
-    ``folder=<dd-MM-yyyy>/name=<name>``; dynamic partition overwrite makes a
-    rerun replace exactly the files it writes again.
+    Executors write the files into a staging folder of this run; the driver then
+    only renames them, as Spark's own commit of a write does.  A rerun replaces
+    exactly the files it writes again.
     """
+    staged = f"{root}/_staged-{uuid.uuid4().hex}"
     parts = lines.select(
         F.regexp_extract("object_key", r"^landing/([^/]*)/", 1).alias("folder"),
         F.regexp_extract("object_key", r"^landing/[^/]*/(.*)$", 1).alias("name"),
         "line_no", "line")
     (parts.repartition("folder", "name").sortWithinPartitions("folder", "name", "line_no")
-     .select("line", "folder", "name")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("folder", "name").text(root))
-
-
-def read_landing_files(spark, root: str) -> DataFrame:
-    """Read written landing files back: object_key, line_no, line (one file is one row before splitting)."""
-    files = spark.read.schema("value string, folder string, name string").text(root, wholetext=True)
-    body = F.regexp_replace("value", "\n$", "")
-    return files.select(
-        F.concat(F.lit("landing/"), "folder", F.lit("/"), "name").alias("object_key"),
-        F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")
-    ).select("object_key", F.col("line_no").cast("int").alias("line_no"), "line")
+     .select("line", "folder", "name").write.partitionBy("folder", "name").text(staged))
+    _publish(lines.sparkSession, staged, root)
 
 
-def landed_lines(spark, root: str, run_dates=None) -> DataFrame:
+def landed_lines(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
     """Landing files below ``root`` as landed lines, ready for the cleaner.
 
     Columns as in the stored line table: version_id (a hash of the file path
     and its modification time, so a rewrite is a new version), object_key,
     ticker and snapshot_date from the key, landed_at (the file's modification
     time), line_no and line.  ``run_dates`` (dates) restricts the read to
-    those run folders; the filter prunes partitions before any file is opened.
+    those run folders; the filter uses file paths alone, so Spark skips other files unopened.
     """
-    files = spark.read.schema("value string, folder string, name string").text(root, wholetext=True)
+    files = spark.read.schema("value string").option("recursiveFileLookup", True).text(
+        f"{root}/{LANDING_PREFIX}", wholetext=True)
     if run_dates is not None:
-        files = files.where(F.col("folder").isin([d.strftime("%d-%m-%Y") for d in run_dates]))
-    files = (files
-             .select("value", "folder", "name", F.col("_metadata.file_path").alias("__path"),
-                     F.col("_metadata.file_modification_time").alias("landed_at")))
-    key = F.concat(F.lit("landing/"), "folder", F.lit("/"), "name")
+        folders = "|".join(d.strftime("%d-%m-%Y") for d in run_dates)
+        files = files.where(F.col("_metadata.file_path").rlike(f"/{LANDING_PREFIX}({folders})/"))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))  # a plus sign is no space here
     body = F.regexp_replace("value", "\n$", "")
-    return files.select(
-        F.xxhash64("__path", "landed_at").alias("version_id"), key.alias("object_key"),
-        F.regexp_extract("name", r"^raw_(.*)\.csv$", 1).alias("ticker"),
-        F.to_date("folder", "dd-MM-yyyy").alias("snapshot_date"), "landed_at",
-        F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"),
-    ).select("version_id", "object_key", "ticker", "snapshot_date", "landed_at",
-             F.col("line_no").cast("int").alias("line_no"), "line")
+    return (files.select("value", path.alias("path"), F.col("_metadata.file_modification_time").alias("landed_at"))
+            .withColumn("object_key", F.regexp_extract("path", r"/(landing/\d\d-\d\d-\d{4}/.*)$", 1))
+            .select(F.xxhash64("path", "landed_at").alias("version_id"), "object_key",
+                    F.regexp_extract("object_key", r"/raw_(.*)\.csv$", 1).alias("ticker"),
+                    F.to_date(F.split_part("object_key", F.lit("/"), F.lit(2)), "dd-MM-yyyy").alias("snapshot_date"),
+                    "landed_at", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")))
+
+
+def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read written landing files back: object_key, line_no, line."""
+    return landed_lines(spark, root).select("object_key", "line_no", "line")

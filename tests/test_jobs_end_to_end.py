@@ -1,9 +1,13 @@
 """Round trips and stream/batch equality over the smallest stored tables."""
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from barflow.plans import event_jobs, extraction_jobs, landing_jobs, market
 from barflow.sources import extraction
+from barflow.sources.history import upsert_history
 from barflow.sources.tables import read_table
 from barflow.streaming import arrival_cleaning, landing_stream, price_upsert
 from tests.conftest import data_dir
@@ -45,9 +49,8 @@ def test_rerun_replaces_landing_file(spark, tmp_path):
     first = _rows(extraction.read_landing_files(spark, out))
     extraction_jobs.run_daily_extraction(spark, root, out)
     assert _rows(extraction.read_landing_files(spark, out)) == first
-    files = [f for _, _, fs in os.walk(out) for f in fs if f.startswith("part-")]
-    keys = extraction.read_landing_files(spark, out).select("object_key").distinct().count()
-    assert len(files) == keys
+    files = {os.path.relpath(os.path.join(d, f), out) for d, _, fs in os.walk(out) for f in fs if not f.endswith(".crc")}
+    assert files == {key for key, *_ in first}
 
 
 def test_price_stream_equals_batch(spark):
@@ -118,8 +121,6 @@ def test_extraction_files_feed_the_cleaner(spark, tmp_path):
 
 
 def test_arrival_cleaning_restart_and_malformed_counts(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     from barflow.sources import events
 
     root = data_dir("sf0.01")
@@ -135,8 +136,6 @@ def test_arrival_cleaning_restart_and_malformed_counts(spark, tmp_path):
 
 
 def test_price_upsert_merges_late_and_repeated_prints(spark, tmp_path):
-    import datetime as dt
-
     from barflow.streaming.price_upsert import merge_batch, read_current
 
     schema = ("symbol string, date date, open double, high double, low double, close double, volume bigint, "
@@ -162,6 +161,34 @@ def test_landed_lines_prunes_run_dates(spark, tmp_path):
     assert some.count() == everything.where(everything.snapshot_date == dates[0]).count()
 
 
+def test_files_that_turn_invalid_leave_no_trusted_rows(spark, tmp_path):
+    out = str(tmp_path / "o")
+    lines = read_table(spark, data_dir("sf0.001"), "landing_lines")
+    landing_jobs.clean_lines_to_trusted(spark, lines, out)
+    key = spark.read.parquet(f"{out}/status").where("trusted_rows > 0").first().object_key
+    bad = lines.withColumn("line", F.when((F.col("object_key") == key) & (F.col("line_no") == 5), "no date").otherwise(F.col("line")))
+    before = spark.read.parquet(f"{out}/trusted").select("version_id").distinct().count()
+    landing_jobs.clean_lines_to_trusted(spark, bad, out)
+    assert spark.read.parquet(f"{out}/trusted").select("version_id").distinct().count() == before - 1
+
+
+def test_history_takes_each_bar_from_the_newest_snapshot(spark, tmp_path):
+    table = str(tmp_path / "history")
+    schema = "ticker string, date date, open double, high double, low double, close double, volume bigint, snapshot_date date"
+
+    def land(snapshot, **closes):
+        rows = [("A", dt.date(2024, 1, int(day[1:])), 1.0, 1.0, 1.0, close, 5, dt.date(2024, 2, snapshot)) for day, close in closes.items()]
+        got = upsert_history(spark, spark.createDataFrame(rows, schema), table).collect()
+        return {f"d{r.date.day}": (r.close, r.source_snapshot_date.day) for r in got}
+
+    assert land(5, d1=10.0, d2=20.0) == {"d1": (10.0, 5), "d2": (20.0, 5)}
+    assert land(7, d2=None, d3=30.0) == {"d1": (10.0, 5), "d2": (None, 7), "d3": (30.0, 7)}
+    assert land(3, d1=99.0, d4=40.0) == {"d1": (10.0, 5), "d2": (None, 7), "d3": (30.0, 7), "d4": (40.0, 3)}
+    assert land(7, d3=29.0) == {"d1": (10.0, 5), "d2": (None, 7), "d3": (29.0, 7), "d4": (40.0, 3)}
+    os.remove(f"{table}/b/_SUCCESS")  # as if the last merge had failed: its bars land again
+    assert land(7, d3=29.0) == {"d1": (10.0, 5), "d2": (None, 7), "d3": (29.0, 7), "d4": (40.0, 3)}
+
+
 def test_runner_finds_jobs_by_name():
     import pytest
 

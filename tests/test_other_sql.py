@@ -18,6 +18,7 @@ CASES = {
     "daily_extraction": (extraction_jobs, event_sql, ("request_id",)),
     "request_outcomes_by_day": (extraction_jobs, event_sql, ("as_of",)),
     "extraction_reconciliation": (extraction_jobs, event_sql, ("object_key",)),
+    "stale_tickers": (extraction_jobs, landing_sql, ("ticker",)),
     "landing_catalog": (landing_jobs, landing_sql, ("object_key",)),
     "parse_landing_dates": (landing_jobs, landing_sql, ("version_id", "line_no")),
     "flatten_header": (landing_jobs, landing_sql, ("version_id", "position")),

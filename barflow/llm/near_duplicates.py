@@ -131,7 +131,8 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     Each signature first compares its members with one of them, the hub, which has the fewest
     n-grams of its own. Members of one hub that this leaves in different components are then
     compared with each other, if what they share with the hub and with anyone else allows a link.
-    That bound rules out pairs of components first, so members of one component never meet.
+    That bound rules out pairs of components first, then members against a whole component, so
+    members of one component never meet.
     So a large group of near copies costs about one comparison for each member, not for each pair.
     """
     index = sets.select("set_code", "n_alone", F.explode("signatures").alias("signature"))
@@ -147,9 +148,10 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     parts = members.groupBy("hub", "component").agg(*[F.max(c).alias(c) for c in ("common", "other")], F.min("n_shingles").alias("n_shingles"))
     most = F.least("a.common", "b.common") + F.least("a.other", "b.other")
     apart = (parts.alias("a").join(parts.alias("b"), "hub").where("a.component < b.component").where(_enough(most, percent))
-             .select("hub", F.col("a.component").alias("component"), F.col("b.component").alias("partner")))
-    rest = (apart.join(members, ["hub", "component"]).withColumnRenamed("component", "own").alias("a")
-            .join(members.alias("b"), (F.col("a.hub") == F.col("b.hub")) & (F.col("a.partner") == F.col("b.component")))
+             .select(F.col("a.component").alias("own"), "b.*"))
+    ends = (members.alias("a").join(apart.alias("b"), (F.col("a.hub") == F.col("b.hub")) & (F.col("a.component") == F.col("b.own")))
+            .where(_enough(most, percent)).select("a.*", F.col("b.component").alias("partner")))
+    rest = (ends.alias("a").join(members.alias("b"), (F.col("a.hub") == F.col("b.hub")) & (F.col("a.partner") == F.col("b.component")))
             .where(_enough(most, percent)).select(F.col("a.b").alias("a"), F.col("b.b").alias("b")).distinct())
     return near.union(_compared(rest, sets, percent).where("similar").select("a", "b")).toDF("a", "b")
 

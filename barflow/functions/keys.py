@@ -21,6 +21,11 @@ def landing_key(symbol: str | Column, as_of: str | Column) -> Column:
                     F.replace(_col(symbol), F.lit(EXCHANGE_SUFFIX), F.lit("")), F.lit(LANDING_SUFFIX))
 
 
+def landing_date(key: str | Column) -> Column:
+    """The run date in a landing key's folder; NULL if the folder is no date."""
+    return F.try_to_timestamp(F.split_part(_col(key), F.lit("/"), F.lit(2)), F.lit("dd-MM-yyyy")).cast("date")
+
+
 def trusted_key(key: str | Column) -> Column:
     """landing → trusted, then .csv → .parquet, then raw_ → clean_ (every occurrence, in that order)."""
     k = F.replace(_col(key), F.lit("landing"), F.lit("trusted"))

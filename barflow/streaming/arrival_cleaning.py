@@ -4,8 +4,8 @@ Notifications stream in; malformed payloads are counted per batch and
 skipped.  Each record for a landing CSV key names a version (hexadecimal
 ``versionId``).  Versions already recorded are not cleaned again, so
 redeliveries and repeated records trigger once.  Triggered versions are looked
-up in the landed lines (a semi-join on ``version_id``, broadcast by AQE when
-the batch is small), cleaned one file each, and recorded in the versioned
+up in the landed lines of the run dates that their keys name (a semi-join on
+``version_id``, broadcast by AQE when the batch is small), cleaned one file each, and recorded in the versioned
 trusted sink, where the newest landed triggered version of a key provides its
 trusted rows.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barflow.functions.keys import landing_date
 from barflow.session import run_folder
 from barflow.sources import events
 from barflow.sources.tables import read_table
@@ -37,7 +38,9 @@ def start(spark: SparkSession, source_root: str, lines: DataFrame, out_root: str
             triggered = triggered.join(
                 done, (triggered.object_key == done.object_key) & triggered.version_id.eqNullSafe(done.version_id),
                 "left_anti")
-        picked = lines.join(triggered, ["object_key", "version_id"], "left_semi")
+        dates = [r.day for r in triggered.select(landing_date("object_key").alias("day")).distinct().collect() if r.day]
+        nearby = lines.where(F.col("snapshot_date").isin(dates) | F.col("snapshot_date").isNull())
+        picked = nearby.join(triggered, ["object_key", "version_id"], "left_semi")
         clean_versions(spark, picked, out_root, batch_id, triggered)
 
     writer = (table_stream(spark, source_root, "arrival_events").writeStream

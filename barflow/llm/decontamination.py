@@ -2,8 +2,8 @@
 
 Retrieval is latent semantic: short passages become TF-IDF vectors over the benchmark's words, a
 randomised singular value decomposition of the benchmark's passages gives the latent space, and
-document passages near an item there are candidates. A candidate counts as a leak if it holds
-most of the item's words in order, or half of them and the answer.
+document passages that lie in an item's direction there, if only roughly, are candidates. A candidate
+counts as a leak if it holds most of the item's words in order, or half of them and the answer.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ FEATURE_BITS = 18
 RANK = 192
 ROUNDS = 2
 HALF_PASSAGE = 16
-NEAR = 0.4
+NEAR = 0.1
 SAME_WORDS = 0.8
 REWORDED = 0.5
 ITEMS_AT_ONCE = 20_000
 SLICE_BYTES = 2 << 20
-PASSAGES_AT_ONCE = 1 << 14
-TELLING_SHARE = 0.8
+COSINES_AT_ONCE = 1 << 22
+HALVES_AT_ONCE = 1 << 8
+MARKS = 1 << 10
+MOST_REACH = 16
 LEAKS = "array<struct<item_id: bigint, cosine: double, shared_words: double, has_answer: boolean>>"
 
 
@@ -36,10 +38,15 @@ def _features(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
+def _with_zero(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([values, np.zeros_like(values[:1])])
+
+
 def _passages(texts: pa.Array, column: np.ndarray, values: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """Words of the texts, and the row, first word and vector of each passage that holds a word with a column.
 
-    A passage is two halves of HALF_PASSAGE words; passages overlap by one half.
+    A passage is two halves of HALF_PASSAGE words; passages overlap by one half. The last row of
+    values is zero and stands for words without a column.
     """
     words = split_words(texts, letters=True)
     per_row = words.per_row
@@ -52,7 +59,11 @@ def _passages(texts: pa.Array, column: np.ndarray, values: np.ndarray) -> tuple[
     starts = np.flatnonzero(np.diff(half, prepend=-1))
     if not len(starts):
         return words, starts, starts, np.empty((0, values.shape[1]), np.float32)
-    sums = np.add.reduceat(values[own[at]], starts, axis=0)
+    own_half = np.full((len(starts), HALF_PASSAGE), -1, dtype=np.int32)
+    own_half[np.cumsum(np.diff(half, prepend=-1) != 0) - 1, (at - first_word[row]) % HALF_PASSAGE] = own[at]
+    sums = np.empty((len(starts), values.shape[1]), np.float32)
+    for low in range(0, len(starts), HALVES_AT_ONCE):  # bounds what is held of the words' vectors
+        sums[low:low + HALVES_AT_ONCE] = values.take(own_half[low:low + HALVES_AT_ONCE], axis=0, mode="wrap").sum(axis=1)
     row, half = row[starts], half[starts]
     after = np.flatnonzero((half[1:] == half[:-1] + 1) & (row[1:] == row[:-1]))
     sums[after] += sums[after + 1]  # the right side is read before any sum changes
@@ -85,23 +96,11 @@ def _counted(texts: DataFrame, column: np.ndarray) -> np.ndarray:
     return out
 
 
-def _telling_columns(texts: DataFrame, column: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The columns of the rarest words of each benchmark passage, up to TELLING_SHARE of its squared weights."""
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = split_words(batch.column(0), letters=True)
-            own = column[_features(words.code)]
-            ends = np.cumsum(words.per_row)
-            best = [np.empty(0, np.int64)]
-            for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
-                for k in range(start, end, HALF_PASSAGE):
-                    some = np.unique(own[k:min(k + 2 * HALF_PASSAGE, end)])
-                    some = some[np.argsort(-weight[some], kind="stable")]
-                    share = np.cumsum(weight[some] ** 2)
-                    best.append(some[:np.searchsorted(share, TELLING_SHARE * share[-1]) + 1])
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(best)), pa.int64())], ["at"])
-
-    return np.array(sorted(r["at"] for r in texts.select("text").mapInArrow(pick, "at long").distinct().collect()), dtype=np.int64)
+def _bits(row: np.ndarray, own: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, the set of its words' columns modulo MARKS, as bits."""
+    held = np.zeros((rows, MARKS), dtype=bool)
+    held[row, own % MARKS] = True
+    return np.packbits(held, axis=1).view(np.uint64)
 
 
 def latent_space(texts: DataFrame, column: np.ndarray, weight: np.ndarray, rank: int = RANK) -> np.ndarray:
@@ -120,9 +119,9 @@ def latent_space(texts: DataFrame, column: np.ndarray, weight: np.ndarray, rank:
 
     for _ in range(ROUNDS + 1):
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
+            total, values = np.zeros_like(basis), _with_zero(basis * weight[:, None])
             for batch in batches:
-                words, row, start, sums = _passages(batch.column(0), column, basis * weight[:, None])
+                words, row, start, sums = _passages(batch.column(0), column, values)
                 ends = np.cumsum(words.per_row)
                 for r, s, vector in zip(row.tolist(), start.tolist(), sums):
                     own = column[_features(words.code[s:min(s + 2 * HALF_PASSAGE, int(ends[r]))])]
@@ -147,6 +146,7 @@ class Items:
     vectors: np.ndarray
     ids: list[int | None]
     words: list[list[int]]
+    marks: np.ndarray
     answers: list[list[int]]
 
 
@@ -154,8 +154,7 @@ def benchmark_index(benchmark: DataFrame, docs: DataFrame) -> list[Items]:
     """The benchmark ready for search, in blocks of about ITEMS_AT_ONCE items.
 
     benchmark has item_id and text, and may have answer; without one, an item's last sentence is
-    its answer. Words weigh by their rarity among all documents, and only the rarest ones of each
-    passage take part in the search. At most 2^FEATURE_BITS word
+    its answer. Words weigh by their rarity among all documents. At most 2^FEATURE_BITS word
     columns and RANK directions exist, which bounds what is broadcast.
     """
     benchmark = benchmark.where("text is not null")
@@ -173,12 +172,7 @@ def benchmark_index(benchmark: DataFrame, docs: DataFrame) -> list[Items]:
     column[known] = np.arange(len(known))
     documents = docs.count()
     weight = np.log((documents + 1) / (_counted(docs, column) + 0.5)).astype(np.float32)
-    telling = _telling_columns(items, column, weight)
-    if not len(telling):
-        return []
-    column[:], weight = -1, weight[telling]
-    column[np.array(known)[telling]] = np.arange(len(telling))
-    values = latent_space(items, column, weight) * weight[:, None]
+    values = _with_zero(latent_space(items, column, weight) * weight[:, None])
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     out = []
     for k in range(blocks):
@@ -189,8 +183,9 @@ def benchmark_index(benchmark: DataFrame, docs: DataFrame) -> list[Items]:
         whole = (start == (ends - words.per_row)[row]) | (start + HALF_PASSAGE < ends[row])  # no short ends of longer items
         row, sums = row[whole], sums[whole]
         answers = split_words(pa.array([r.answer for r in rows], pa.string()), letters=True)
+        marks = _bits(words.row, column[_features(words.code)], len(rows))
         by_row = lambda w: [part.tolist() for part in np.split(w.code, np.cumsum(w.per_row)[:-1])] if rows else []
-        out.append(Items(column, values, row, sums, [r.item_id for r in rows], by_row(words), by_row(answers)))
+        out.append(Items(column, values, row, sums, [r.item_id for r in rows], by_row(words), marks, by_row(answers)))
     return out
 
 
@@ -207,6 +202,25 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - free.bit_count()
 
 
+def _surroundings(words: Words, column: np.ndarray, start: np.ndarray, reaches: list[int]) -> dict[int, np.ndarray]:
+    """For each reach, the bits of all words from so many halves before each passage to as many after it."""
+    own = column[_features(words.code)]
+    halves = np.empty((len(start), MARKS // 64), dtype=np.uint64)
+    for low in range(0, len(start), HALVES_AT_ONCE):
+        at = start[low:low + HALVES_AT_ONCE, None] + np.arange(HALF_PASSAGE)
+        some = own[np.minimum(at, len(own) - 1)]  # words of the next row only add to the set
+        row, k = np.nonzero(some >= 0)
+        halves[low:low + HALVES_AT_ONCE] = _bits(row, some[row, k], len(some))
+    out, around = {}, halves.copy()
+    around[:-1] |= halves[1:]
+    for reach in range(1, max(reaches, default=0) + 1):
+        around[reach:] |= halves[:-reach]
+        around[:-reach - 1] |= halves[reach + 1:]
+        if reach in reaches:
+            out[reach] = around.copy()
+    return out
+
+
 def _contains(words: list[int], part: list[int]) -> bool:
     return bool(part) and any(words[k:k + len(part)] == part for k in range(len(words) - len(part) + 1))
 
@@ -223,17 +237,28 @@ def find_leaks(text: Column | str, items: Items, spark: SparkSession) -> Column:
     def leaks(texts: pa.Array) -> pa.Array:
         items = shared.value
         sizes = np.maximum(np.linalg.norm(items.vectors, axis=1, keepdims=True), 1e-9)
+        lengths = np.array([len(own) for own in items.words])
+        reach = -(-lengths // HALF_PASSAGE)
+        reaches = [k for k in np.unique(reach).tolist() if 0 < k <= MOST_REACH]
+        at_once = max(1, COSINES_AT_ONCE // max(1, len(items.vectors)))
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for k, part in slices(texts, SLICE_BYTES):
             words, row, start, sums = _passages(part, items.column, items.values)
             ends = np.cumsum(words.per_row)
+            around = _surroundings(words, items.column, start, reaches)
             best: dict[tuple[int, int], dict] = {}
-            for low in range(0, len(row), PASSAGES_AT_ONCE):
-                some = sums[low:low + PASSAGES_AT_ONCE]
+            for low in range(0, len(row), at_once):
+                some = sums[low:low + at_once]
                 length = np.maximum(np.linalg.norm(some, axis=1, keepdims=True), 1e-9)
                 cosine = some @ (items.vectors / sizes).T / length
                 # A passage with one word of an item points its way, but doesn't go as far.
-                for passage, vector in np.argwhere(cosine * np.minimum(1, length / sizes.T) >= NEAR).tolist():
+                near = np.argwhere(cosine * np.minimum(1, length / sizes.T) >= NEAR)
+                owner, possible = items.owner[near[:, 1]], np.ones(len(near), dtype=bool)
+                for far, held in around.items():  # where too many of an item's words are missing, their order needn't be checked
+                    own = np.flatnonzero(reach[owner] == far)
+                    missing = np.bitwise_count(items.marks[owner[own]] & ~held[low + near[own, 0]]).sum(axis=1)
+                    possible[own] = missing <= (1 - REWORDED) * lengths[owner[own]]
+                for passage, vector in near[possible].tolist():
                     item, at = int(items.owner[vector]), low + passage
                     own, r = items.words[item], int(row[at])
                     from_, to = max(int(start[at]) - len(own), int(ends[r - 1]) if r else 0), min(int(start[at]) + 2 * HALF_PASSAGE + len(own), int(ends[r]))

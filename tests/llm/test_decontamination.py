@@ -43,6 +43,23 @@ def test_finds_quotes_and_reworded_items_only(spark, tables):
     assert without_leaks(docs, benchmark).count() == docs.count() - 41
 
 
+def test_finds_items_whose_rare_words_were_replaced(spark):
+    """Made-up items of 20 common and 10 rare words, of which 6 rare ones are reworded in the documents."""
+    items, rows = [], [(k, prose(k, 200, 150)) for k in range(300)]
+    for k in range(60):
+        draw = random.Random(k)
+        words = prose(5000 + k, 30, 150).split()
+        rare = draw.sample(range(30), 10)
+        for n in rare:
+            words[n] = f"rare{k}x{n}"
+        items.append((k, " ".join(words)))
+        for n in rare[:6]:
+            words[n] = f"new{k}x{n}"
+        rows.append((1000 + k, f"{prose(300 + k, 50, 150)} {' '.join(words)} {prose(400 + k, 50, 150)}"))
+    found = {(r.doc_id, r.item_id) for r in leaked_items(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(1000 + k, k) for k in range(60)}
+
+
 def test_empty_tables(spark, tables):
     docs, benchmark = tables
     assert leaked_items(docs, benchmark.limit(0)).count() == 0

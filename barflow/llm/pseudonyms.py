@@ -62,6 +62,46 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def card_span(run: str, inner: bool = False) -> tuple[int, int] | None:
+    """Where a valid card number lies in a run of digit groups, which may hold an expiry date or a code too.
+
+    It is the whole run or else, and always if inner, the longest valid part whose groups have three
+    digits or more.
+    """
+    def valid(part: str) -> bool:
+        digits = "".join(c for c in part if c.isdigit())
+        return 13 <= len(digits) <= 19 and check_digit(digits[:-1]) == digits[-1]
+
+    if not inner and valid(run):
+        return 0, len(run)
+    groups = [(m.start(), m.end()) for m in re.finditer(r"\d+", run)]
+    parts = []
+    for k, (start, _) in enumerate(groups):
+        for a, end in groups[k:]:
+            if end - a < 3:
+                break
+            parts.append((start, end))
+    return next((x for x in sorted(parts, key=lambda x: x[0] - x[1]) if valid(run[slice(*x)])), None)
+
+
+def replace_values(text: str, new: Callable[[str, str], str | None]) -> str:
+    """text with each value that PATTERN finds replaced by new(kind, value), unless that is None."""
+    out, done, at, tried = [], 0, 0, 0
+    while match := PATTERN.search(text, at):
+        start, end = match.span()
+        if match.lastgroup == "card":
+            span = card_span(match[0], inner=start < tried)
+            if span is None:  # a value may begin at one of the next groups
+                tried, at = max(tried, end), start + len(re.match(r"\d+", match[0])[0])
+                continue
+            start, end = start + span[0], start + span[1]
+        value, at = new(match.lastgroup, text[start:end]), end
+        if value is not None:
+            out += text[done:start], value
+            done = end
+    return "".join(out) + text[done:]
+
+
 def _refilled(pattern: str, digits: str) -> str:
     """pattern with its digits replaced in order."""
     new = iter(digits)
@@ -128,17 +168,14 @@ def pseudonymised(text: Column | str, key: str) -> Column:
         for text in texts:
             found = dict.fromkeys(KINDS, 0)
 
-            def new(match: re.Match) -> str:
-                place = match.lastgroup, match[0]
-                if place not in known:
-                    known[place] = pseudonym(*place, secret)
-                if known[place] is None:
-                    return match[0]
-                found[match.lastgroup] += 1
-                return known[place]
+            def new(kind: str, value: str) -> str | None:
+                if (kind, value) not in known:
+                    known[kind, value] = pseudonym(kind, value, secret)
+                found[kind] += known[kind, value] is not None
+                return known[kind, value]
 
             text = text.as_py()
-            out.append(None if text is None else PATTERN.sub(new, text))
+            out.append(None if text is None else replace_values(text, new))
             for kind, n in found.items():
                 counts[kind].append(n)
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), *(pa.array(counts[k], pa.int32()) for k in KINDS)], ["text", *KINDS])

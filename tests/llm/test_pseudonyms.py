@@ -3,7 +3,7 @@ import re
 import pytest
 from hypothesis import given, strategies as st
 
-from barflow.llm.pseudonyms import check_digit, permute, pseudonym, pseudonymise_documents
+from barflow.llm.pseudonyms import check_digit, permute, pseudonym, pseudonymise_documents, replace_values
 from tests.llm.texts import documents, odd_rows
 
 KEY = b"test"
@@ -31,6 +31,19 @@ def test_other_kinds_keep_their_format(kind, value):
     assert new != value and shape(new) == shape(value) and pseudonym(kind, new, KEY, back=True) == value
 
 
+@pytest.mark.parametrize("text,wanted", [
+    ("4111111111111111 12/27", "<card> 12/27"),
+    ("4111111111111111 123", "<card> 123"),
+    ("12 4111111111111111", "12 <card>"),
+    ("12 4111 1111 1111 1111 123", "12 <card> 123"),
+    ("12 12 12 12 4111 1111 1111 1111", "12 12 12 12 <card>"),
+    ("4111-1111-1111-1111 2027-01-10", "<card> <date>"),
+    ("4111111111111112 12/27", "4111111111111112 12/27"),
+])
+def test_cards_beside_other_numbers(text, wanted):
+    assert replace_values(text, lambda kind, value: f"<{kind}>") == wanted
+
+
 def test_documents(spark):
     rows = odd_rows() + [
         (50, "card 4111 1111 1111 1111, again 4111111111111111; not 4111111111111112; ip 10.0.0.7, 300.1.1.1; on 2023-02-30 and 2023-02-28"),

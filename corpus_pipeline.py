@@ -20,8 +20,10 @@ from barflow.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language; others without a lang get the one found."""
+    """Drop documents in no language; others without a lang get the one found, if any document has a lang to learn from."""
     model = fit_languages(docs.where(~held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(*docs.columns, predict_language("text", model).alias("found")).where(F.col("found.language") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "found.language")).select(docs.columns)
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import documents, odd_rows, prose
@@ -36,6 +37,16 @@ def test_run_gives_token_places(spark, corpus):
     assert rows and all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))
 
 
+def test_keeps_documents_without_any_lang(spark, corpus, tmp_path):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{corpus}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and kept.where("lang is not null").count() == 0
+    assert {r.doc_id for r in docs.select("doc_id").collect()} - {r.doc_id for r in kept.select("doc_id").collect()} == {3, 4, 5, 501}
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
 def test_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -1,7 +1,8 @@
 """Write documents as token ids in compressed byte planes, and read them back.
 
-A token set is a folder of Parquet files whose rows are chunks of whole documents, in ascending
-doc_id order. Columns of a chunk:
+A token set is a folder of two Parquet tables. The rows of ``chunks`` hold whole documents in order,
+by doc_id unless another order is given; ``starts`` says how many ids come before each chunk.
+Columns of a chunk:
 
 - part, chunk: its place; chunks follow each other by part, then chunk
 - doc_ids, sizes: the chunk index, which names its documents and their numbers of ids
@@ -21,45 +22,38 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from barflow.llm.corpus import CHUNK_BYTES, NO_ID, known_id, text_size
+from barflow.llm.corpus import NO_ID, known_id, text_size
+from barflow.llm.word_tokens import WordTokens
 from barflow.llm.words import slices, split_words
 from barflow.session import run_folder
 from barflow.sources.tables import read_table
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-BYTES_AT_ONCE = 8 << 20
-WORDS_AT_ONCE = 1 << 14
+PART_BYTES = 32 << 20
+BYTES_AT_ONCE = 2 << 20
 END_ID = 2
 CHUNK = "part int, chunk int, n_ids long, doc_ids array<long>, sizes array<int>, planes array<array<binary>>"
 ARROW_CHUNK = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                          ("sizes", pa.list_(pa.int32())), ("planes", pa.list_(pa.list_(pa.binary())))])
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, known: WordTokens, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each closed by end_id, and their number for each text.
 
     The tokenizer must split texts at white space, which has no ids of its own, and between letters
     and punctuation. Each distinct word is then encoded once.
     """
     words = split_words(texts, stops=True)
-    _, first, number = np.unique(words.code, return_index=True, return_inverse=True)
-    data, parts, lengths = words.data.tobytes(), [], []
-    for k in range(0, len(first), WORDS_AT_ONCE):
-        some = first[k:k + WORDS_AT_ONCE]
-        encoded = tokenizer.encode_batch_fast([data[s:e].decode() for s, e in zip(words.start[some].tolist(), words.end[some].tolist())], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        lengths += map(len, ids)
-        parts.append(np.fromiter((i for x in ids for i in x), np.uint32))
-    lengths, flat = np.array([*lengths, 1]), np.concatenate([*parts, [end_id]]).astype(np.uint32)
+    number = known.find(words)
     last = np.cumsum(words.per_row)
-    order = np.insert(number, last, len(first))  # the end id follows each text's last word
-    size = lengths[order]
-    begin = (np.cumsum(lengths) - lengths)[order]
-    ids = flat[np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+    order = np.insert(number, last, len(known.size))  # the end id follows each text's last word
+    size = np.append(known.size, 1)[order]
+    begin = np.append(known.begin, len(known.ids))[order]
+    ids = np.append(known.ids, np.uint32(end_id))[np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())]
     return ids, np.add.reduceat(size, np.concatenate([[0], last[:-1] + np.arange(1, len(last))]))
 
 
@@ -84,20 +78,21 @@ def from_planes(planes: list[list[bytes]]) -> np.ndarray:
     return np.concatenate(out)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID,
+                      order: list[Column] | None = None) -> None:
     """Encode every whole text with the tokenizers file, close it with end_id and write a token set to a new folder.
 
-    A null or empty text is its end id alone. Rows that share a doc_id stay apart, ordered by a hash
-    of their text; those with a null doc_id come last. docs needs doc_id and text. See
-    encode_texts for what the tokenizer must do.
+    Documents follow each other by order, or else by doc_id. A null or empty text is its end id alone.
+    Rows that share a doc_id stay apart, ordered by a hash of their text; those with a null doc_id come
+    last. docs needs doc_id and text. See encode_texts for what the tokenizer must do.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
-    parts = max(1, -(-text_size(docs) // (2 * CHUNK_BYTES)))
+    parts = max(1, -(-text_size(docs) // PART_BYTES))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer, chunk = Tokenizer.from_str(model.value), 0
+        known, chunk = WordTokens(Tokenizer.from_str(model.value)), 0
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         part = None
 
@@ -109,17 +104,38 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         for batch in batches:
             for k, texts in slices(batch.column("text"), BYTES_AT_ONCE):
                 part = batch.column("part")[k].as_py()
-                held.append((batch.column("doc_id")[k:k + len(texts)].to_numpy(), *encode_texts(texts, tokenizer, end_id)))
+                held.append((batch.column("doc_id")[k:k + len(texts)].to_numpy(), *encode_texts(texts, known, end_id)))
                 if sum(len(ids) for _, ids, _ in held) >= CHUNK_IDS:
                     yield written()
                     held, chunk = [], chunk + 1
         if held:
             yield written()
 
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    in_order = (docs.select(key.alias("doc_id"), "text").repartitionByRange(parts, "doc_id")
-                .sortWithinPartitions("doc_id", F.xxhash64("text")).withColumn("part", F.spark_partition_id()))
-    in_order.mapInArrow(encode, CHUNK).write.parquet(folder)
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    place = F.struct(*(order or [doc_id, F.xxhash64("text")]))
+    in_order = (docs.select(doc_id.alias("doc_id"), "text", place.alias("place")).repartitionByRange(parts, "place")
+                .sortWithinPartitions("place").select("doc_id", "text", F.spark_partition_id().alias("part")))
+    in_order.mapInArrow(encode, CHUNK).write.parquet(f"{folder}/chunks")
+    _chunk_starts(docs.sparkSession.read.schema(CHUNK).parquet(f"{folder}/chunks")).write.parquet(f"{folder}/starts")
+
+
+def _chunk_starts(chunks: DataFrame) -> DataFrame:
+    """part, chunk and before, the number of ids in all earlier chunks.
+
+    Sums run over the chunks of a part, the parts of a block and the blocks, so none covers more than
+    a small share of the index.
+    """
+    def earlier(order: str, *within: str) -> Column:
+        sums = F.sum("n").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(sums, F.lit(0))
+
+    block = F.shiftright("part", 12).alias("block")
+    sizes = chunks.select(block, "part", "chunk", F.col("n_ids").alias("n"))
+    parts, blocks = (sizes.groupBy(*by).agg(F.sum("n").alias("n")) for by in (("block", "part"), ("block",)))
+    return (sizes.withColumn("in_part", earlier("chunk", "part")).drop("n")
+            .join(parts.select("part", earlier("part", "block").alias("in_block")), "part")
+            .join(blocks.select("block", earlier("block").alias("in_set")), "block")
+            .select("part", "chunk", (F.col("in_part") + F.col("in_block") + F.col("in_set")).alias("before")))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,18 +150,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(ends - row["sizes"] + row["before"], pa.int64()),
                      pa.array(row["sizes"], pa.int64()), pa.array(cuts, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    chunks = spark.read.schema(CHUNK).parquet(folder)
-    totals = chunks.groupBy("part", "chunk").agg(F.sum("n_ids").alias("n")).orderBy("part", "chunk").collect()
-    ends = np.cumsum([r.n for r in totals])
-    before = spark.createDataFrame([(r.part, r.chunk, int(e) - r.n) for r, e in zip(totals, ends)], "part int, chunk int, before long")
-    return (chunks.join(F.broadcast(before), ["part", "chunk"]).select("before", "doc_ids", "sizes", "planes")
+    chunks = spark.read.schema(CHUNK).parquet(f"{folder}/chunks")
+    starts = spark.read.schema("part int, chunk int, before long").parquet(f"{folder}/starts")
+    return (chunks.join(starts, ["part", "chunk"]).select("before", "doc_ids", "sizes", "planes")
             .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary").withColumn("doc_id", known_id()))
 
 
-def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def token_digests(docs: DataFrame, tokenizer_file: str, order: list[Column] | None = None) -> DataFrame:
     """Write docs as a token set in the shared scratch folder; per document, what reading it back gives."""
     folder = run_folder(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, tokenizer_file)
+    write_token_files(docs, folder, tokenizer_file, order=order)
     return read_token_files(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

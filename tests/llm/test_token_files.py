@@ -5,9 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barflow.llm.token_files import encode_texts, from_planes, read_token_files, to_planes, token_digests, write_token_files
+from barflow.llm.word_tokens import WordTokens
 from tests.llm.texts import documents, odd_rows, prose
 
 
@@ -25,7 +27,7 @@ ODD = ["", None, "a", " \n", "It's l'été!!  DÉJÀ vu\t<|endoftext|> x<|star
 
 def test_word_by_word_equals_whole_texts(tokenizer):
     texts = ODD + [r[1] for r in odd_rows()]
-    ids, sizes = encode_texts(pa.array(texts, pa.string()), tokenizer, 2)
+    ids, sizes = encode_texts(pa.array(texts, pa.string()), WordTokens(tokenizer), 2)
     for text, mine in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
         assert mine.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
@@ -33,7 +35,7 @@ def test_word_by_word_equals_whole_texts(tokenizer):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(), min_size=1, max_size=4))
 def test_any_text(tokenizer, texts):
-    ids, sizes = encode_texts(pa.array(texts, pa.string()), tokenizer, 2)
+    ids, sizes = encode_texts(pa.array(texts, pa.string()), WordTokens(tokenizer), 2)
     for text, mine in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
         assert mine.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
@@ -58,5 +60,22 @@ def test_files_give_back_every_document(spark, tokenizer, tmp_path):
     assert digests == {(r.doc_id, r.start, r.n_tokens, zlib.crc32(r.ids)) for r in found}
 
 
+def test_words_are_remembered_across_batches(tokenizer, monkeypatch):
+    monkeypatch.setattr("barflow.llm.word_tokens.MOST_WORDS", 60)
+    known = WordTokens(tokenizer)
+    for k in range(12):
+        texts = [prose(k * 3 + j, 20, 50 + k) for j in range(3)]
+        ids, _ = encode_texts(pa.array(texts), known, 2)
+        assert ids.tolist() == [i for x in texts for i in [*tokenizer.encode(x, add_special_tokens=False).ids, 2]]
+        assert len(known.code) <= 60
+
+
+def test_keeps_a_given_order(spark, tmp_path):
+    rows = [(k, prose(k, 5 + k % 7)) for k in range(200)]
+    write_token_files(documents(spark, rows).repartition(4), str(tmp_path / "set"), tokenizer_file(), order=[F.col("doc_id") % 10, -F.col("doc_id")])
+    found = sorted(read_token_files(spark, str(tmp_path / "set")).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == sorted(range(200), key=lambda k: (k % 10, -k))
+
+
 def test_empty_table(spark):
     assert token_digests(documents(spark, []), tokenizer_file()).count() == 0

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barflow.llm.corpus import stored
 from barflow.llm.decontamination import without_leaks
@@ -43,9 +44,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_documents(docs)
 
 
+def stored_order(docs: DataFrame) -> list[Column] | None:
+    """The place of each row in the files that docs was read from; None if it comes from elsewhere."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        docs.select(*place)
+    except AnalysisException:
+        return None
+    return place
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mix as token files; per document, where its ids lie and their checksum."""
-    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Write the mix as token files, in the order of the mix; per document, where its ids lie and their checksum."""
+    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), stored_order(docs))
 
 
 STAGES = [

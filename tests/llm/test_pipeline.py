@@ -32,6 +32,15 @@ def test_each_stage_takes_effect(spark, corpus):
     assert set(mix) <= set(leaks)
 
 
+def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
+    rows = [(k * 37 % 101, prose(k, 5), "en", "a") for k in range(300)]
+    docs = documents(spark, rows)
+    docs.coalesce(1).write.option("maxRecordsPerFile", 70).parquet(f"{tmp_path}/mix")
+    for read, wanted in ((spark.read.parquet(f"{tmp_path}/mix"), [r[0] for r in rows]), (docs, sorted(r[0] for r in rows))):
+        found = corpus_pipeline.write_tokens(spark, read, str(tmp_path)).collect()
+        assert [r.doc_id for r in sorted(found, key=lambda r: r.start)] == wanted
+
+
 def test_run_gives_token_places(spark, corpus):
     rows = sorted(corpus_pipeline.run(spark, corpus).collect(), key=lambda r: r.start)
     assert rows and all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))

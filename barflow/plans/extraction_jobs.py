@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.keys import EXCHANGE_SUFFIX, landing_key
 from barflow.plans.landing_jobs import annotated, clean_lines_to_trusted
 from barflow.session import run_folder
 from barflow.sources import extraction, landing, trusted
+from barflow.sources.events import arrival_records
 from barflow.sources.tables import read_table
 
 
@@ -107,6 +108,35 @@ def stale_tickers(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count_if(later).alias("runs_since")))
 
 
+def trace_landings(versions: DataFrame, requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Per landed version: the request it answers, and how often and when the store announced it.
+
+    versions has version_id, object_key and landed_at, one row each. Requests and versions of a key
+    are put in one order by time, where each version takes the last request before it, so a key
+    that is requested very often costs one sort and no pairs.
+    """
+    asked = requests.select(landing_key("symbol", "as_of").alias("object_key"), F.col("requested_at").alias("at"),
+                            F.struct("requested_at", "request_id").alias("request"))
+    landed = versions.select("object_key", F.col("landed_at").alias("at"), F.col("version_id").alias("landed"))
+    in_time = Window.partitionBy("object_key").orderBy("at", F.col("request").isNull(), "request.request_id")
+    answered = (asked.unionByName(landed, allowMissingColumns=True)
+                .withColumn("request", F.last("request", True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+                .where(F.col("landed").isNotNull()))
+    notices = (arrival_records(events).where(F.col("version_id").isNotNull())
+               .groupBy("object_key", "version_id", "delivery_id").agg(F.min("received_at").alias("received_at"))
+               .groupBy("object_key", F.col("version_id").alias("landed"))
+               .agg(F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("notified_at")))
+    return answered.join(notices, ["object_key", "landed"], "left").select(
+        F.col("landed").alias("version_id"), "object_key", "request.request_id", "request.requested_at", F.col("at").alias("landed_at"),
+        "notified_at", F.coalesce("deliveries", F.lit(0)).alias("deliveries"))
+
+
+def landing_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed version with its request and notifications; 0 deliveries mean the notification never came."""
+    versions = landing.version_summary(read_table(spark, root, "landing_lines"))
+    return trace_landings(versions, read_table(spark, root, "extraction_requests"), read_table(spark, root, "arrival_events"))
+
+
 def extraction_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     """The daily chain end to end: extract snapshots, land CSV files, clean them into trusted rows.
 
@@ -116,4 +146,4 @@ def extraction_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "extraction_to_trusted")
     run_daily_extraction(spark, root, f"{base}/landing")
     clean_lines_to_trusted(spark, extraction.landed_lines(spark, f"{base}/landing"), f"{base}/trusted")
-    return trusted.read_current_rows(spark, f"{base}/trusted").select(*trusted.TRUSTED_OUTPUT)
+    return trusted.read_trusted_rows(spark, f"{base}/trusted").select(*trusted.TRUSTED_OUTPUT)

@@ -13,6 +13,8 @@ from barflow.operators import dataset, stats
 from barflow.plans import features
 from barflow.session import run_folder
 from barflow.sources import landing, trusted
+from barflow.sources.file_tables import replace_files
+from barflow.sources.compaction import store_compacted
 from barflow.sources.history import upsert_history
 from barflow.sources.tables import read_table
 
@@ -72,26 +74,26 @@ def trusted_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_lines_to_trusted(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Clean the current files among ``lines``; write the trusted and status tables below ``out``.
+    """Clean the current files among ``lines`` into the trusted table below ``out``.
 
-    Returns the status table: 200 or 500 with a reason per current file.  A
-    rerun replaces both tables, so nothing stays of a file that has turned
-    invalid.  The annotated lines
-    feed both the features and the status, so they are cached for the run.
+    Returns the status of every file cleaned so far: 200, or 500 with a reason. Only the files in
+    ``lines`` are replaced, so each day's files can be cleaned on their own; of a file that has turned
+    invalid nothing stays. The annotated lines feed both the features and the status, and the
+    features are counted and written, so both are cached for the run.
     """
     ann = landing.annotate_lines(lines).persist()
+    rows = _trusted_with_version(landing.valid_bars(ann)).persist()
     try:
-        rows = _trusted_with_version(landing.valid_bars(ann))
-        trusted.write_trusted_rows(rows, out, replace_all=True)
-        counts = trusted.read_trusted_rows(spark, out).groupBy(*SERIES, "version_id").agg(
-            F.count(F.lit(1)).alias("trusted_rows"))
-        status = (landing.file_status(ann).join(counts, [*SERIES, "version_id"], "left")
+        counts = rows.groupBy("version_id").agg(F.count(F.lit(1)).alias("trusted_rows"))
+        status = (landing.file_status(ann).join(counts, "version_id", "left")
                   .withColumn("trusted_rows", F.coalesce("trusted_rows", F.lit(0)))
                   .withColumn("landed_at", F.lit(None).cast("timestamp")))
-        trusted.write_status(status, f"{out}/status")
+        trusted.write_trusted_rows(rows, out, status)
+        trusted.append_status(status, out)
     finally:
+        rows.unpersist()
         ann.unpersist()
-    return spark.read.schema(trusted.STATUS_SCHEMA).parquet(f"{out}/status")
+    return trusted.read_status(spark, out)
 
 
 def run_landing_to_trusted(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -103,7 +105,28 @@ def landing_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     """Run the cleaner into a fresh folder and return the trusted table as written."""
     out = run_folder(spark, "landing_to_trusted")
     run_landing_to_trusted(spark, root, out)
-    return trusted.read_current_rows(spark, out).select(*trusted.TRUSTED_OUTPUT)
+    return trusted.read_trusted_rows(spark, out).select(*trusted.TRUSTED_OUTPUT)
+
+
+def quarantine_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Store the offending lines of the current files among ``lines`` below ``out``, and return all stored ones.
+
+    A file's entries are replaced whenever it comes again; once it is valid, it has none.
+    """
+    ann = landing.annotate_lines(lines).persist()
+    try:
+        valid = landing.file_status(ann).where(F.col("status_code") == 200).select(*SERIES)
+        bad = landing.offending_lines(ann)
+        replace_files(bad, out, valid, "line_no")
+    finally:
+        ann.unpersist()
+    return spark.read.schema(bad.schema).parquet(out)
+
+
+def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The exact lines that make current landed files invalid, from a fresh quarantine table."""
+    return quarantine_lines(spark, landing_lines(spark, root), run_folder(spark, "quarantine")).select(
+        "object_key", "version_id", "line_no", "line", "reason")
 
 
 def latest_trusted_per_ticker(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +144,11 @@ def landing_history_merge(spark: SparkSession, root: str) -> DataFrame:
     return upsert_history(spark, landing.valid_bars(annotated(spark, root)), run_folder(spark, "bar_history"))
 
 
+def snapshot_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """All valid current snapshots, stored once per stretch of run dates over which a bar kept its values."""
+    return store_compacted(landing.annotate_lines(landing_lines(spark, root)), run_folder(spark, "compacted"))
+
+
 def snapshot_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Bars whose close or volume changed between consecutive valid snapshots of a ticker.
 

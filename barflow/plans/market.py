@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators import cleaning, dataset, indicators as ind, stats
+from barflow.operators import cleaning, dataset, indicators as ind, risk, stats
 from barflow.operators.cleaning import FEATURES
 from barflow.plans import features
 from barflow.session import by_series
@@ -62,6 +62,12 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return stats.column_profile(prices(spark, root))
 
 
+def risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: volatility of daily returns, sensitivity to the market, and the greatest fall from a peak."""
+    returns = ind.log_return(bars(spark, root), "close", "log_ret", KEYS, ORDER)
+    return risk.risk_profile(returns, KEYS[0], ORDER)
+
+
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     """Weekday (Monday 0) and month of every bar."""
     return ind.calendar_features(single_bars(spark, root)).select("symbol", "date", "day_of_week_num", "month_num")

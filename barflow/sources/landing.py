@@ -99,8 +99,9 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
     as its own file (used when specific versions are cleaned on demand).
 
     Adds: ``text`` (no trailing CR), ``header`` (line 0), ``is_data`` (line 3
-    on), ``first_copy`` (first of identical lines), ``date``, the five bar
-    values, ``line_ok`` and the per-file ``header_ok``, ``valid`` and ``reason``.
+    on), ``first_copy`` (first of identical lines), ``ends_cr`` (``line`` had a
+    trailing CR), ``date``, the five bar values, ``line_ok``, ``date_twice`` (a different line has
+    the date too) and the per-file ``header_ok``, ``valid`` and ``reason``.
 
     Three window passes, all partitioned by the file's series keys: the
     header; then, per (file, date text) ordered by text, the first copy of
@@ -110,7 +111,8 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
     """
     series = list(SERIES if current_only else (*SERIES, "version_id"))
     source = by_series(current_lines(lines) if current_only else lines, series)
-    cur = source.select(*SERIES, "object_key", "version_id", "line_no", strip_cr("line").alias("text"))
+    cur = source.select(*SERIES, "object_key", "version_id", "line_no", strip_cr("line").alias("text"),
+                        F.col("line").endswith("\r").alias("ends_cr"))
     w_file = Window.partitionBy(*series)
     cur = cur.withColumn("header", F.max(F.when(F.col("line_no") == 0, F.col("text"))).over(w_file))
 
@@ -137,7 +139,7 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
     data_text = F.when(F.col("is_data"), F.col("text"))
     cur = cur.withColumns({
         "first_copy": F.coalesce(F.lag("text").over(w_date) != F.col("text"), F.lit(True)),
-        "__dup_date": F.min(data_text).over(w_date_all) != F.max(data_text).over(w_date_all),
+        "date_twice": F.coalesce(F.min(data_text).over(w_date_all) != F.max(data_text).over(w_date_all), F.lit(False)),
     })
 
     cur = cur.withColumns({
@@ -151,13 +153,13 @@ def annotate_lines(lines: DataFrame, current_only: bool = True) -> DataFrame:
     counted = F.col("is_data") & F.col("first_copy")
     cur = cur.withColumn("line_ok", line_ok)
     bad_line = F.max(F.when(counted & ~F.col("line_ok"), F.lit(1)).otherwise(F.lit(0))).over(w_file) > 0
-    dup_date = F.max(F.when(counted & F.col("__dup_date"), F.lit(1)).otherwise(F.lit(0))).over(w_file) > 0
+    dup_date = F.max(F.when(counted & F.col("date_twice"), F.lit(1)).otherwise(F.lit(0))).over(w_file) > 0
     cur = cur.withColumns({"__bad_line": bad_line, "__dup_any": dup_date})
     reason = (F.when(~F.col("header_ok"), F.lit("header is not 'Price' with Close, High, Low, Open and Volume"))
               .when(F.col("__bad_line"), F.lit("a bar line has a bad date, cell count or number"))
               .when(F.col("__dup_any"), F.lit("a date appears on two different lines")))
     return cur.withColumns({"reason": reason, "valid": reason.isNull()}).drop(
-        "__n_cells", "__numbers_ok", "__dup_date", "__bad_line", "__dup_any",
+        "__n_cells", "__numbers_ok", "__bad_line", "__dup_any",
         *[f"__cell_{c}" for c in FIELD_COLUMNS.values()])
 
 
@@ -181,3 +183,22 @@ def file_status(annotated: DataFrame) -> DataFrame:
         F.max("reason").alias("reason"),
         F.count_if(F.col("is_data") & F.col("first_copy")).alias("bar_lines"),
     ).withColumn("trusted_key", trusted_key("object_key"))
+
+
+def offending_lines(annotated: DataFrame) -> DataFrame:
+    """The lines that make files invalid, as landed, each with a reason.
+
+    Of a file without a valid header only line 0 counts, with a NULL line if the file has none. Otherwise
+    every bar line counts that can't be read or shares its date with a different line, repeats included.
+    """
+    bad = annotated.where(~F.col("header_ok") | (F.col("is_data") & (~F.col("line_ok") | F.col("date_twice"))))
+    cells, fields = (F.size(F.split(c, ",", -1)) for c in ("text", "header"))
+    reason = (F.when(~F.col("header_ok"), F.col("reason"))
+              .when(F.col("date").isNull(), F.lit("no real yyyy-MM-dd date"))
+              .when(cells != fields, F.lit("another number of cells than fields"))
+              .when(~F.col("line_ok"), F.lit("a cell is no valid number"))
+              .otherwise(F.lit("a different line has the same date")))
+    line = F.concat("text", F.when(F.col("ends_cr"), F.lit("\r")).otherwise(F.lit("")))
+    number = F.when(F.col("header_ok"), F.col("line_no")).otherwise(F.lit(0))
+    return bad.groupBy(*SERIES, "object_key", "version_id", number.alias("line_no")).agg(
+        F.max(F.when(F.col("header_ok") | (F.col("line_no") == 0), line)).alias("line"), F.max(reason).alias("reason"))

@@ -100,9 +100,9 @@ def test_rerun_hides_output_of_a_file_that_became_invalid(spark, tmp_path):
     out = str(tmp_path / "t")
     good = _lines(spark, [(1, key, T0, HEADER + body)])
     clean_lines_to_trusted(spark, good, out)
-    assert trusted.read_current_rows(spark, out).count() == 40 - 29
+    assert trusted.read_trusted_rows(spark, out).count() == 40 - 29
     # A later version of the same key is cut off mid-line (made up for the test).
     cut = _lines(spark, [(1, key, T0, HEADER + body), (2, key, T0 + dt.timedelta(hours=2), HEADER + body[:10] + ["2024-01-11,10.5,1"])])
     status = clean_lines_to_trusted(spark, cut, out).collect()
     assert [(r.version_id, r.status_code) for r in status] == [(2, 500)]
-    assert trusted.read_current_rows(spark, out).count() == 0
+    assert trusted.read_trusted_rows(spark, out).count() == 0

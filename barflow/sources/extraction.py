@@ -15,8 +15,11 @@ over many join keys instead of one task.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.fs as fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,10 +122,47 @@ def _publish(spark: SparkSession, staged: str, root: str) -> None:
 def write_landing_files(lines: DataFrame, root: str) -> None:
     """Write each object key as one text file, ``<root>/landing/<dd-MM-yyyy>/<name>``.
 
-    Executors write the files into a staging folder of this run; the driver then
-    only renames them, as Spark's own commit of a write does.  A rerun replaces
-    exactly the files it writes again.
+    Executors write each file under a passing name and then put it in place, so a
+    file is always whole: the new one, or that of an earlier run. A rerun replaces
+    exactly the files it writes again. For stores that only Spark can reach,
+    Spark's text writer stages the files and the driver moves them.
     """
+    try:
+        fs.FileSystem.from_uri(root)
+    except (pa.ArrowException, OSError, ValueError):
+        _write_staged(lines, root)
+        return
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(root)
+        key = file = None
+        passing = f"{base}/_landing-{uuid.uuid4().hex}"
+        files = 0
+
+        def close() -> None:
+            file.close()
+            store.create_dir(f"{base}/{key}".rpartition("/")[0], recursive=True)
+            store.move(passing, f"{base}/{key}")
+
+        store.create_dir(base, recursive=True)
+        for batch in batches:
+            keys, text = batch.column("object_key").to_pylist(), batch.column("line").to_pylist()
+            starts = [k for k, own in enumerate(keys) if k == 0 or own != keys[k - 1]]
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                if keys[start] != key:
+                    if file:
+                        close()
+                    key, file, files = keys[start], store.open_output_stream(passing), files + 1
+                file.write("".join(f"{x}\n" for x in text[start:end]).encode())
+        if file:
+            close()
+        yield pa.RecordBatch.from_pydict({"files": [files]})
+
+    in_order = lines.repartition("object_key").sortWithinPartitions("object_key", "line_no").select("object_key", "line")
+    in_order.mapInArrow(publish, "files long").agg(F.sum("files")).collect()
+
+
+def _write_staged(lines: DataFrame, root: str) -> None:
     staged = f"{root}/_staged-{uuid.uuid4().hex}"
     parts = lines.select(
         F.regexp_extract("object_key", r"^landing/([^/]*)/", 1).alias("folder"),

@@ -5,22 +5,25 @@ Prints arrive in any order and possibly more than once.  Each micro-batch:
 1. reduces its prints to the latest per (symbol, date), NaN prices as NULL;
 2. reads only the month partitions of the current table that the batch
    touches, and keeps per key the print with the later ``updated_at``;
-3. writes the merged partitions to a staging folder named after the batch,
+3. writes the merged partitions to a new staging folder below the batch's own,
    then replaces those month partitions of the table with dynamic partition
    overwrite (copy-on-write by calendar month: late revisions reach back
    weeks, so a batch touches a few months, and a month of daily bars for all
    symbols is a file-sized unit).
 
 Staging first means the table is never read and overwritten by the same job.
-A replayed batch whose staging is complete is published again as it is, even if
-the failure left the table without some of its months, so the effect is exactly
-once; repeated prints change nothing and
-late prints only win when they are newer.  The staged batches remain as a log
-of what each batch changed.
+A replayed batch is merged again, together with what its earlier tries staged:
+if a failure left the table without some of its months, they come back, and
+bars that later batches made newer stay. Since the latest print always wins,
+the effect is exactly once; repeated prints change nothing and late prints only
+win when they are newer.  The staged batches remain as a log of what each batch
+changed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,17 +72,15 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
 def merge_batch(spark: SparkSession, prints: DataFrame, table_root: str, batch_id: int) -> None:
     """Upsert one batch of prints into the current-bars table below ``table_root``."""
     incoming = latest_prints(prints).withColumn("month", F.trunc("date", "month"))
-    # The batch's content is part of the name: another stream's batch of this number is not a replay.
-    content = F.sum(F.xxhash64("symbol", "date", "updated_at", *BAR_COLUMNS).cast("decimal(38,0)")).alias("content")
-    months = incoming.groupBy("month").agg(content).collect()
-    mark = sum(int(r.content) for r in months) % (1 << 64)
-    staging = f"{table_root}/staging/batch_id={batch_id}/content={mark:016x}"
-    if not exists(spark, f"{staging}/_SUCCESS"):
-        merged = incoming
-        if exists(spark, f"{table_root}/current"):
-            kept = _stored(spark, table_root).where(F.col("month").isin([r.month for r in months])).drop("month")
-            merged = _latest(kept.unionByName(incoming.drop("month"))).withColumn("month", F.trunc("date", "month"))
-        merged.select(*[f.name for f in TABLE_SCHEMA.fields]).write.mode("overwrite").parquet(staging)
+    months = [r.month for r in incoming.select("month").distinct().collect()]  # bounded by the calendar
+    earlier_tries = f"{table_root}/staging/batch_id={batch_id}"
+    merged = incoming.drop("month")
+    for stored in (f"{table_root}/current", earlier_tries):
+        if exists(spark, stored):
+            kept = spark.read.schema(TABLE_SCHEMA).parquet(stored).where(F.col("month").isin(months))
+            merged = merged.unionByName(kept.select(*OUTPUT))
+    staging = f"{earlier_tries}/try={uuid.uuid4().hex}"
+    _latest(merged).withColumn("month", F.trunc("date", "month")).select(*[f.name for f in TABLE_SCHEMA.fields]).write.parquet(staging)
     (spark.read.schema(TABLE_SCHEMA).parquet(staging)
      .hint("rebalance", F.col("month")).sortWithinPartitions("month", "symbol", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

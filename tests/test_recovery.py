@@ -44,6 +44,15 @@ def test_replayed_price_batch_restores_a_lost_month(spark, tmp_path):
     assert sorted(map(tuple, read_current(spark, root).collect())) == whole
 
 
+def test_older_price_batch_that_comes_again_changes_nothing(spark, tmp_path):
+    schema = "symbol string, date date, open double, high double, low double, close double, volume long, updated_at timestamp"
+    bar = lambda day, close, hour: ("QTEST", dt.date(2024, 1, day), close, close, close, close, 10, dt.datetime(2024, 3, 1, hour))
+    batches = [spark.createDataFrame(rows, schema) for rows in ([bar(1, 1.0, 1), bar(2, 1.0, 1)], [bar(2, 5.0, 2), bar(3, 5.0, 2)])]
+    for batch in (0, 1, 0):
+        merge_batch(spark, batches[batch], str(tmp_path), batch)
+    assert {r.date.day: r.close for r in read_current(spark, str(tmp_path)).collect()} == {1: 1.0, 2: 5.0, 3: 5.0}
+
+
 def test_joined_downloads_are_invalid(spark):
     head = ["Price,Close,High,Low,Open,Volume", "Ticker,QX,QX,QX,QX,QX", "Date,,,,,"]
     text = [*head, "2024-01-02,1,1,1,1,5", *head, "2024-01-03,1,1,1,1,5"]

@@ -26,6 +26,8 @@ LEAST_WORDS = 20
 PERCENT = 25
 SEED = 7
 BYTES_AT_ONCE = 2 << 20
+# The five multipliers of xxhash64.
+PRIMES = np.array([11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261], np.uint64)
 
 _LETTERS = np.full(256, ord(" "), dtype=np.uint8)
 for _first, _last, _lower in ((0x30, 0x39, 0), (0x41, 0x5A, 32), (0x61, 0x7A, 0), (0x80, 0xFF, 0)):
@@ -68,11 +70,11 @@ class SlotTable:
 
     def __init__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, buckets: int):
         raw = data.tobytes()
-        key = np.fromiter((xxh64_intdigest(raw[s:e]) for s, e in zip(start.tolist(), end.tolist())), np.uint64, len(start))
-        size = 1 << (2 * len(start) + 1).bit_length()
-        owner = np.full(size, -1, dtype=np.int64)  # the occurrence whose string fills the slot
-        self.slot = (key & np.uint64(size - 1)).astype(np.int64)
         padded = np.concatenate([data, np.zeros(8, np.uint8)])
+        key = string_hashes(padded, start, end)
+        size = 1 << (len(start) * 3 // 2 + 1).bit_length()
+        owner = np.full(size, -1, dtype=np.int32)  # the occurrence whose string fills the slot
+        self.slot = (key & np.uint64(size - 1)).astype(np.int64)
         left = np.arange(len(start))
         while len(left):
             at = self.slot[left]
@@ -90,6 +92,35 @@ class SlotTable:
         self.bucket[used] = [crc32(raw[s:e]) % buckets for s, e in zip(start[first].tolist(), end[first].tolist())]
 
 
+def _turn(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+
+def string_hashes(padded: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """xxhash64 of each string of the padded data: of all short ones at once, of those over 31 bytes one by one."""
+    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    one, two, three, four, five = PRIMES
+    size, at = end - start, start.copy()
+    out = five + size.astype(np.uint64)
+    for k in range(3):
+        some = np.flatnonzero(size >= 8 * (k + 1))
+        out[some] = _turn(out[some] ^ _turn(eight[at[some]] * two, 31) * one, 27) * one + four
+        at[some] += 8
+    some = np.flatnonzero(size & 4)
+    out[some] = _turn(out[some] ^ (eight[at[some]] & np.uint64(0xFFFFFFFF)) * one, 23) * two + three
+    at[some] += 4
+    for k in range(3):
+        some = np.flatnonzero(size % 4 > k)
+        out[some] = _turn(out[some] ^ padded[at[some]] * five, 11) * one
+        at[some] += 1
+    out = (out ^ out >> np.uint64(33)) * two
+    out = (out ^ out >> np.uint64(29)) * three
+    out ^= out >> np.uint64(32)
+    long = np.flatnonzero(size > 31)
+    out[long] = [xxh64_intdigest(padded[s:e].tobytes()) for s, e in zip(start[long].tolist(), end[long].tolist())]
+    return out
+
+
 def _equal_bytes(padded: np.ndarray, start: np.ndarray, end: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether strings a and b of the padded data are the same, eight bytes at a time."""
     eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))

@@ -9,8 +9,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings, strategies as st
+from xxhash import xxh64_intdigest
 
-from barflow.llm.resampling import SlotTable, draw_like, word_runs
+from barflow.llm.resampling import SlotTable, draw_like, string_hashes, word_runs
 from tests.llm.texts import documents, odd_rows, prose
 
 BUCKETS = 10_000
@@ -68,7 +69,15 @@ def test_slots_count_each_feature(texts):
     assert [table.bucket[s] for s in table.slot] == [bucket(f) for f in found]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.binary(max_size=70), min_size=1, max_size=20))
+def test_hashes_are_those_of_the_library(strings):
+    end = np.cumsum([len(x) for x in strings])
+    padded = np.frombuffer(b"".join(strings) + bytes(8), np.uint8)
+    assert string_hashes(padded, end - [len(x) for x in strings], end).tolist() == list(map(xxh64_intdigest, strings))
+
+
 def test_equal_hashes_are_told_apart(monkeypatch):
-    monkeypatch.setattr("barflow.llm.resampling.xxh64_intdigest", lambda raw: 5)
+    monkeypatch.setattr("barflow.llm.resampling.string_hashes", lambda padded, start, end: np.full(len(start), 5, np.uint64))
     data, start, end, _, _ = word_runs(pa.array(["one two one three seventeenletters seventeenletterz"]), 1)
     assert len(np.unique(SlotTable(data, start, end, BUCKETS).slot)) == 5

@@ -98,3 +98,29 @@ def model_samples(rows: DataFrame, keys: Sequence[str] = ("symbol",), order: str
             .where(rn > size)
             .select(*keys, order, sample_id.alias("sample_id"), "x", F.col("close").cast("float").alias("y"),
                     F.when(sample_id < n_train, "train").otherwise("test").alias("split")))
+
+
+def feature_drift(rows: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "date", size: int = 15,
+                  train_fraction: float = 0.8) -> DataFrame:
+    """Per series and feature, how far the rows behind the training samples differ from those in them.
+
+    ``drift`` is the greatest difference between the two distributions (Kolmogorov and Smirnov's
+    statistic), ``outside`` the share of later rows beyond the range of training rows. Values are
+    rounded to 6 decimals first, so rounding noise breaks no ties. Series without a training sample
+    have no rows.
+    """
+    w, whole = Window.partitionBy(*keys).orderBy(order), Window.partitionBy(*keys)
+    n_train = F.floor(F.greatest(F.count(F.lit(1)).over(whole) - size, F.lit(0)) * F.lit(train_fraction))
+    split = rows.withColumns({"n_train": n_train, "train": F.row_number().over(w) <= n_train + size}).where("n_train >= 1")
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.round(F.col(c).cast("double"), 6).alias("value")) for c in FEATURES])
+    counts = (split.select(*keys, "train", F.explode(values).alias("v")).groupBy(*keys, "v.feature", "v.value")
+              .agg(F.count_if("train").alias("trained"), F.count_if(~F.col("train")).alias("tested")))
+    series = Window.partitionBy(*keys, "feature")
+    upto = series.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = {c: F.sum(c).over(upto) / F.sum(c).over(series) for c in ("trained", "tested")}
+    seen = F.when(F.col("trained") > 0, F.col("value"))
+    compared = counts.withColumns({"gap": F.abs(share["trained"] - share["tested"]),
+                                   "beyond": (F.col("value") < F.min(seen).over(series)) | (F.col("value") > F.max(seen).over(series))})
+    return compared.groupBy(*keys, "feature").agg(
+        F.sum("trained").alias("train_rows"), F.sum("tested").alias("test_rows"), F.max("gap").alias("drift"),
+        (F.coalesce(F.sum(F.when(F.col("beyond"), F.col("tested"))), F.lit(0)) / F.sum("tested")).alias("outside"))

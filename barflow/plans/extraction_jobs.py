@@ -137,6 +137,48 @@ def landing_trace(spark: SparkSession, root: str) -> DataFrame:
     return trace_landings(versions, read_table(spark, root, "extraction_requests"), read_table(spark, root, "arrival_events"))
 
 
+def repair_landings(spark: SparkSession, root: str, landing_root: str, trusted_root: str) -> DataFrame:
+    """Extract invalid and missing landed files anew, land them below landing_root and clean them into trusted_root.
+
+    A file is missing if a successful request names it and no version of it ever landed. The last
+    successful request of a key decides its bars, as the vendor knew them then. Returns object_key,
+    cause, request_id, bars and trusted_rows; without a request, nothing is written and both are 0.
+    Keys whose current file is valid are left alone, and so are the trusted rows of all other files.
+    """
+    requests, prices = _inputs(spark, root)
+    checked = landing.file_status(annotated(spark, root)).select("object_key", "status_code")
+    folder = run_folder(spark, "repair")
+    checked.write.parquet(f"{folder}/status")  # every later step asks it
+    checked = spark.read.schema("object_key string, status_code int").parquet(f"{folder}/status")
+    invalid = checked.where(F.col("status_code") == 500).select("object_key", F.lit("invalid").alias("cause"))
+
+    open_ = (requests.withColumn("object_key", landing_key("symbol", "as_of"))
+             .join(checked.where(F.col("status_code") == 200), "object_key", "left_anti"))
+    snap = extraction.history_snapshot(open_, prices)
+    snap.write.parquet(f"{folder}/snapshots")
+    snap = spark.read.schema(snap.schema).parquet(f"{folder}/snapshots")
+    status = extraction.snapshot_status(open_, snap)
+    winners = extraction.landing_winners(status)
+    extraction.write_landing_files(extraction.landing_file_lines(snap, winners, status), landing_root)
+
+    days = [r.as_of for r in status.where(F.col("status_code") == 200).select("as_of").distinct().collect()]
+    if days:
+        again = extraction.landed_lines(spark, landing_root, days).join(winners.select("object_key"), "object_key", "left_semi")
+        cleaned = clean_lines_to_trusted(spark, again, trusted_root).select("object_key", "trusted_rows")
+    else:
+        cleaned = spark.createDataFrame([], "object_key string, trusted_rows long")
+    return (invalid.join(winners, "object_key", "full_outer")
+            .join(status.select("request_id", F.col("row_count").alias("bars")), "request_id", "left").join(cleaned, "object_key", "left")
+            .select("object_key", F.coalesce("cause", F.lit("missing")).alias("cause"), "request_id", F.coalesce("bars", F.lit(0)).alias("bars"),
+                    F.when(F.col("request_id").isNotNull(), F.col("trusted_rows")).otherwise(0).cast("long").alias("trusted_rows")))
+
+
+def landing_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Close the holes that failed runs left, into fresh landing and trusted folders."""
+    base = run_folder(spark, "landing_repair")
+    return repair_landings(spark, root, f"{base}/landing", f"{base}/trusted")
+
+
 def extraction_to_trusted(spark: SparkSession, root: str) -> DataFrame:
     """The daily chain end to end: extract snapshots, land CSV files, clean them into trusted rows.
 

@@ -68,6 +68,16 @@ def risk_profile(spark: SparkSession, root: str) -> DataFrame:
     return risk.risk_profile(returns, KEYS[0], ORDER)
 
 
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly bars from the current daily ones."""
+    return vendor.period_bars(single_bars(spark, root))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and feature, how far recent values have moved away from those of the training samples."""
+    return dataset.feature_drift(_model_rows(spark, root), KEYS, ORDER)
+
+
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     """Weekday (Monday 0) and month of every bar."""
     return ind.calendar_features(single_bars(spark, root)).select("symbol", "date", "day_of_week_num", "month_num")

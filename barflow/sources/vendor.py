@@ -97,3 +97,15 @@ def bar_revisions(prices: DataFrame) -> DataFrame:
             "volume",
         )
     )
+
+
+def period_bars(bars: DataFrame) -> DataFrame:
+    """Weekly (Monday to Sunday) and monthly bars of each symbol: period, start, the values and the number of daily bars.
+
+    Missing values are passed over, so open is the first one present. Unfinished periods stay.
+    """
+    starts = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("date", p).alias("start")) for p in ("week", "month")])
+    dated = lambda c: F.when(F.col(c).isNotNull(), F.col("date"))
+    return (bars.withColumn("p", F.explode(starts)).groupBy("symbol", "p.period", "p.start")
+            .agg(F.min_by("open", dated("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max_by("close", dated("close")).alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars")))

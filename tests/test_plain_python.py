@@ -4,16 +4,20 @@ import datetime as dt
 import json
 import math
 import statistics
+from bisect import bisect_right
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby
 from urllib.parse import unquote_plus
 
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.plans import extraction_jobs, landing_jobs, market
+from barflow.operators.cleaning import FEATURES
+from barflow.plans import extraction_jobs, features, landing_jobs, market
 from barflow.sources import landing
 from barflow.sources.compaction import restore_snapshot
+from barflow.sources.extraction import landed_lines
 from barflow.sources.tables import read_table
 from barflow.streaming.common import clean_versions
 from tests.conftest import data_dir
@@ -222,3 +226,53 @@ def test_risk_profile(spark, tmp_path, sf):
     wanted = plain_risk(series)
     assert found.keys() == wanted.keys()
     assert not [(s, found[s], wanted[s]) for s in found if not _same(found[s], wanted[s], 1e-6)]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_period_bars(spark, sf):
+    groups = defaultdict(list)
+    for r in market.current_bars(spark, data_dir(sf)).orderBy("symbol", "date").collect():
+        groups[r.symbol, "week", r.date - dt.timedelta(days=r.date.weekday())].append(r)
+        groups[r.symbol, "month", r.date.replace(day=1)].append(r)
+    present = lambda rows, c: [r[c] for r in rows if r[c] is not None] or [None]
+    wanted = {key: (present(rows, "open")[0], max(present(rows, "high")), min(present(rows, "low")), present(rows, "close")[-1],
+                    sum(present(rows, "volume")) if present(rows, "volume") != [None] else None, len(rows)) for key, rows in groups.items()}
+    found = market.period_bars(spark, data_dir(sf)).collect()
+    assert len(found) == len(wanted) and {tuple(r)[:3]: tuple(r)[3:] for r in found} == wanted
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_feature_drift(spark, sf):
+    series = defaultdict(list)
+    for r in features.model_rows(market.bars(spark, data_dir(sf))).orderBy("symbol", "date").collect():
+        series[r.symbol].append(r)
+    wanted = {}
+    for symbol, rows in series.items():
+        n_train = int((len(rows) - 15) * 0.8)
+        for name in FEATURES if n_train >= 1 else ():
+            values = [float(Decimal(repr(float(r[name]))).quantize(Decimal("0.000001"), ROUND_HALF_UP)) for r in rows]
+            train, test = sorted(values[:n_train + 15]), sorted(values[n_train + 15:])
+            drift = max(abs(bisect_right(train, v) / len(train) - bisect_right(test, v) / len(test)) for v in values)
+            wanted[symbol, name] = [len(train), len(test), drift, sum(not train[0] <= v <= train[-1] for v in test) / len(test)]
+    found = {(r.symbol, r.feature): list(r)[2:] for r in market.feature_drift(spark, data_dir(sf)).collect()}
+    assert found.keys() == wanted.keys() and not [k for k in found if not _same(found[k], wanted[k])]
+
+
+def test_repair(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    requests, prices, lines = (read_table(spark, data_dir("odd"), t) for t in ("extraction_requests", "daily_prices", "landing_lines"))
+    lost = extraction_jobs.landing_keys(spark, data_dir("odd")).join(lines, "object_key", "left_semi").agg(F.min("object_key")).first()[0]
+    for name, table in (("extraction_requests", requests), ("daily_prices", prices), ("landing_lines", lines.where(F.col("object_key") != lost))):
+        table.write.parquet(f"{root}/{name}.parquet")
+    found = {r.object_key: r for r in extraction_jobs.repair_landings(spark, root, str(tmp_path / "landing"), str(tmp_path / "trusted")).collect()}
+    status = {r.object_key: r.status_code for r in landing_jobs.file_status(spark, root).collect()}
+    asked = defaultdict(list)
+    for r in extraction_jobs.daily_extraction(spark, root).where("status_code = 200").join(read_table(spark, root, "extraction_requests").select("request_id", "requested_at"), "request_id").collect():
+        asked[r.object_key].append((r.requested_at, r.request_id, r.row_count))
+    wanted = {k: "invalid" for k, code in status.items() if code == 500} | {k: "missing" for k in asked if k not in status}
+    assert {k: r.cause for k, r in found.items()} == wanted and set(wanted.values()) == {"invalid", "missing"}
+    for key, r in found.items():
+        assert (r.request_id, r.bars) == max(asked[key], default=(None, None, 0))[1:]
+    repaired = {r.object_key: r.n for r in landed_lines(spark, str(tmp_path / "landing")).groupBy("object_key").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert repaired == {k: r.bars + 3 for k, r in found.items() if r.request_id is not None}
+    assert spark.read.parquet(str(tmp_path / "trusted" / "trusted")).count() == sum(r.trusted_rows for r in found.values()) > 0

@@ -60,9 +60,9 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     """Learn from up to texts_per_language whole texts of each lang; None if there are none.
 
     The texts are chosen by a hash of their doc_id, so refits agree. Rows without lang or text
-    teach nothing. What reaches the driver is one bit for each letter sequence and chosen text.
+    teach nothing; of rows that share doc_id and lang, one does. What reaches the driver is one bit for each letter sequence and chosen text.
     """
-    chosen = (labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
+    chosen = (labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang").distinct()
               .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))))
     for keys in (["lang", "part"], ["lang"]):  # a frequent language is narrowed down in parts first
         order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -74,6 +74,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
         return pa.array([np.packbits(row > 0).tobytes() for k in range(0, len(texts), BATCH) for row in spectrum(texts[k:k + BATCH])], pa.binary())
 
     rows = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
+            .groupBy("lang", "place").agg(F.min("text").alias("text"))
             .select("lang", "place", packed("text").alias("bits")).orderBy("lang", "place").collect())
     if not rows:
         return None

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from barflow.llm.language_id import document_languages, fit_languages, predict_language
@@ -40,6 +41,12 @@ def test_odd_rows(spark):
             assert (r.p.language == "und") == blank and 0 <= r.p.score <= 1 and (r.p.score == 0) == blank
 
 
+def test_repeated_rows_teach_once(spark):
+    rows = [(k, invented(x, k), x) for k in range(40) for x in ["north", "south"][k % 2:k % 2 + 1]]
+    once, often = (fit_languages(documents(spark, r), texts_per_language=10) for r in (rows, rows + rows[:3] * 100))
+    assert once.languages == often.languages and np.array_equal(once.weights, often.weights)
+
+
 def test_nothing_to_learn_from(spark):
     assert fit_languages(documents(spark, [])) is None
     assert fit_languages(documents(spark, [(1, "text", None), (2, None, "en")])) is None

@@ -41,6 +41,16 @@ def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
         assert [r.doc_id for r in sorted(found, key=lambda r: r.start)] == wanted
 
 
+def test_extra_columns_may_have_any_name(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    for name in ("found", "d", "key", "words", "size", "place", "shards", "a.b"):
+        docs = docs.withColumn(name, F.lit(1))
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, corpus)
+        assert docs.columns == columns and docs.count() > 0
+
+
 def test_run_gives_token_places(spark, corpus):
     rows = sorted(corpus_pipeline.run(spark, corpus).collect(), key=lambda r: r.start)
     assert rows and all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))

@@ -25,8 +25,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = fit_languages(docs.where(~held_out()))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.select(*docs.columns, predict_language("text", model).alias("found")).where(F.col("found.language") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "found.language")).select(docs.columns)
+    # Packed, so that no column of docs can share a name with the prediction.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"), predict_language("text", model).alias("found"))
+    lang = F.coalesce("d.lang", "found.language").alias("lang")
+    return packed.where(F.col("found.language") != UNKNOWN).select(*[lang if c == "lang" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

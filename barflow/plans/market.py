@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators import cleaning, dataset, indicators as ind, risk, stats
+from barflow.operators import cleaning, dataset, forecast, indicators as ind, portfolio, risk, stats
 from barflow.operators.cleaning import FEATURES
 from barflow.plans import features
 from barflow.session import by_series
@@ -68,6 +68,16 @@ def risk_profile(spark: SparkSession, root: str) -> DataFrame:
     return risk.risk_profile(returns, KEYS[0], ORDER)
 
 
+def min_variance_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """The mix of symbols whose value would have swung least over the last ten years."""
+    return portfolio.least_variance_mix(single_bars(spark, root), KEYS[0], ORDER)
+
+
+def close_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's next scaled close, with the model's error on later samples beside that of the last close."""
+    return forecast.close_forecast(_model_rows(spark, root), KEYS, ORDER)
+
+
 def period_bars(spark: SparkSession, root: str) -> DataFrame:
     """Weekly and monthly bars from the current daily ones."""
     return vendor.period_bars(single_bars(spark, root))

@@ -45,10 +45,16 @@ def unfold_sign(folded: np.ndarray) -> np.ndarray:
     return (folded >> np.uint64(1)).view(np.int64) ^ -(folded & np.uint64(1)).view(np.int64)
 
 
-def bucket_bounds(codes: np.ndarray, buckets: int, bits: int = 64) -> np.ndarray:
-    """Where each bucket's range begins in the sorted codes."""
-    edges = [(b << bits) // buckets for b in range(1, buckets)]
-    return np.concatenate([[0], np.searchsorted(codes, np.array(edges, dtype=np.uint64)), [len(codes)]]).astype(np.int64)
+def messages(codes: np.ndarray, buckets: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut sorted codes below 2^bits by the bucket that owns them: buckets, starts and ends.
+
+    Only buckets that own a code appear, so the work depends on the codes alone. There may be up to
+    2^31 buckets.
+    """
+    top = min(bits, 32)
+    owner = ((codes >> np.uint64(bits - top)) * np.uint64(buckets) >> np.uint64(top)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    return owner[starts], starts, np.append(starts, len(codes))[1:]
 
 
 def ask_corpus(chunks: DataFrame, buckets: int, ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
@@ -64,15 +70,15 @@ def ask_corpus(chunks: DataFrame, buckets: int, ask: Callable[[pa.Table], tuple[
     """
     def requests(table: pa.Table) -> pa.Table:
         codes, facts = ask(table)
-        bounds = bucket_bounds(codes, buckets, bits)
-        rows = [(b, s, e) for b, (s, e) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if e > s]
+        owners, starts, ends = messages(codes, buckets, bits)
+        cuts = list(zip(starts.tolist(), ends.tolist()))
         chunk = table["chunk"][0].as_py()
         return pa.table({
-            "bucket": pa.array([b for b, _, _ in rows], pa.int32()),
-            "chunk": pa.array([chunk] * len(rows), pa.int32()),
-            "n": pa.array([e - s for _, s, e in rows], pa.int32()),
-            "codes": pa.array([codes[s].tobytes() + pack(np.diff(codes[s:e])) for _, s, e in rows], pa.binary()),
-            "facts": pa.array([pack(facts[s:e]) for _, s, e in rows], pa.binary()),
+            "bucket": pa.array(owners, pa.int32()),
+            "chunk": pa.array([chunk] * len(cuts), pa.int32()),
+            "n": pa.array(ends - starts, pa.int32()),
+            "codes": pa.array([codes[s].tobytes() + pack(np.diff(codes[s:e])) for s, e in cuts], pa.binary()),
+            "facts": pa.array([pack(facts[s:e]) for s, e in cuts], pa.binary()),
         })
 
     def replies(table: pa.Table) -> pa.Table:

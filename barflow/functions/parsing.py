@@ -24,11 +24,6 @@ def strip_cr(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), "\r$", "")
 
 
-def is_decimal(c: str | Column) -> Column:
-    """True when the text is a plain decimal number, optionally signed, exponent allowed."""
-    return _col(c).rlike(DECIMAL_PATTERN)
-
-
 def parse_decimal(c: str | Column) -> Column:
     """Decimal text to double; anything else (empty, ``null``, ``1.234,56``) is NULL."""
     c = _col(c)

@@ -31,11 +31,6 @@ def all_finite(cols: Sequence[str]):
     return cond
 
 
-def select_features(df: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "date") -> DataFrame:
-    """Keys, the order column and the 14 features in fixed order."""
-    return df.select(*keys, order, *FEATURES)
-
-
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with every listed column present; infinities stay."""
     return df.where(all_present(cols))

@@ -66,13 +66,6 @@ def sequence_windows(scaled: DataFrame, cols: Sequence[str] = FEATURES, size: in
                     "x", F.col(target).cast("float").alias("y")))
 
 
-def chrono_split(samples: DataFrame, train_fraction: float = 0.8, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """``train`` for the first ``floor(fraction·S)`` samples of each series, ``test`` after; no shuffle or gap."""
-    whole = Window.partitionBy(*keys)
-    n_train = F.floor(F.count(F.lit(1)).over(whole) * F.lit(train_fraction))
-    return samples.withColumn("split", F.when(F.col("sample_id") < n_train, "train").otherwise("test"))
-
-
 def model_samples(rows: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "date", size: int = 15,
                   train_fraction: float = 0.8, fit_on: str = "all") -> DataFrame:
     """Scaled ``size``-row sequences with next-row close labels and an 80/20 chronological split.

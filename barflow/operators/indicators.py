@@ -64,11 +64,6 @@ def pct_change(df: DataFrame, col: str, periods: int = 1, out: str | None = None
     return df.withColumn(out, fractional_change(F.col(filled), F.lag(filled, periods).over(w)))
 
 
-def drop_helpers(df: DataFrame) -> DataFrame:
-    """Remove the temporary ``__`` columns the indicator functions leave for reuse."""
-    return df.drop(*[c for c in df.columns if c.startswith("__")])
-
-
 def price_delta(df: DataFrame, col: str = "close", out: str = "delta",
                 keys: Sequence[str] = ("symbol",), order: str = "date") -> DataFrame:
     """``x_t - x_{t-1}`` with no filling; NULL on the first row or beside a gap."""

@@ -63,6 +63,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the same run made."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file was last written, in milliseconds since 1970; None if it does not exist."""
     if not exists(spark, path):

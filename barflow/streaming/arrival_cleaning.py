@@ -20,7 +20,7 @@ from barflow.functions.keys import landing_date
 from barflow.session import run_folder
 from barflow.sources import events
 from barflow.sources.tables import read_table
-from barflow.streaming.common import clean_versions, read_status, table_stream
+from barflow.streaming.common import clean_versions, earlier_status, read_status, table_stream
 
 
 def start(spark: SparkSession, source_root: str, lines: DataFrame, out_root: str, checkpoint: str,
@@ -32,14 +32,12 @@ def start(spark: SparkSession, source_root: str, lines: DataFrame, out_root: str
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{out_root}/deliveries"))
         triggered = events.landing_records(batch).select("object_key", "version_id").distinct()
-        prior = read_status(spark, out_root)
-        if prior is not None:
-            done = prior.where(F.col("batch_id") != batch_id).select("object_key", "version_id")
-            triggered = triggered.join(
-                done, (triggered.object_key == done.object_key) & triggered.version_id.eqNullSafe(done.version_id),
-                "left_anti")
-        dates = [r.day for r in triggered.select(landing_date("object_key").alias("day")).distinct().collect() if r.day]
-        nearby = lines.where(F.col("snapshot_date").isin(dates) | F.col("snapshot_date").isNull())
+        dates = {r.day for r in triggered.select(landing_date("object_key").alias("day")).distinct().collect()}
+        done = earlier_status(spark, out_root, batch_id, dates | {None}).select("object_key", "version_id")
+        triggered = triggered.join(
+            done, (triggered.object_key == done.object_key) & triggered.version_id.eqNullSafe(done.version_id),
+            "left_anti")
+        nearby = lines.where(F.col("snapshot_date").isin([day for day in dates if day]) | F.col("snapshot_date").isNull())
         picked = nearby.join(triggered, ["object_key", "version_id"], "left_semi")
         clean_versions(spark, picked, out_root, batch_id, triggered)
 

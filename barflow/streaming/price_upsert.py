@@ -16,8 +16,8 @@ A replayed batch is merged again, together with what its earlier tries staged:
 if a failure left the table without some of its months, they come back, and
 bars that later batches made newer stay. Since the latest print always wins,
 the effect is exactly once; repeated prints change nothing and late prints only
-win when they are newer.  The staged batches remain as a log of what each batch
-changed.
+win when they are newer.  A stream deletes what it staged for a batch once the next
+one is published; after a restart, the last staged batch of the run before remains.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from barflow.session import exists, run_folder
+from barflow.session import exists, remove, run_folder
 from barflow.sources.vendor import BAR_COLUMNS, PRICE_COLUMNS, nan_to_null
 from barflow.streaming.common import table_stream
 
@@ -69,8 +69,8 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     return _stored(spark, table_root).select(*OUTPUT)
 
 
-def merge_batch(spark: SparkSession, prints: DataFrame, table_root: str, batch_id: int) -> None:
-    """Upsert one batch of prints into the current-bars table below ``table_root``."""
+def merge_batch(spark: SparkSession, prints: DataFrame, table_root: str, batch_id: int) -> str:
+    """Upsert one batch of prints into the current-bars table below ``table_root``; return its staging folder."""
     incoming = latest_prints(prints).withColumn("month", F.trunc("date", "month"))
     months = [r.month for r in incoming.select("month").distinct().collect()]  # bounded by the calendar
     earlier_tries = f"{table_root}/staging/batch_id={batch_id}"
@@ -85,14 +85,19 @@ def merge_batch(spark: SparkSession, prints: DataFrame, table_root: str, batch_i
      .hint("rebalance", F.col("month")).sortWithinPartitions("month", "symbol", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(f"{table_root}/current"))
+    return staging
 
 
 def start(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream from ``<source_root>/daily_prices.parquet`` into ``table_root``."""
 
+    staged: list[str] = []
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, table_root, batch_id)
+        staged.append(merge_batch(spark, batch, table_root, batch_id))
+        while len(staged) > 1:  # batches before this one are committed and never come again
+            remove(spark, staged.pop(0))
 
     writer = (table_stream(spark, source_root, "daily_prices").writeStream
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))

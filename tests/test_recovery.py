@@ -5,11 +5,11 @@ import shutil
 
 import pytest
 
-from barflow.plans import landing_jobs
+from barflow.plans import landing_jobs, market
 from barflow.sources import events, landing
 from barflow.sources.tables import read_table
-from barflow.streaming import landing_stream
-from barflow.streaming.common import read_current_trusted
+from barflow.streaming import landing_stream, price_upsert
+from barflow.streaming.common import read_current_trusted, read_dates
 from barflow.streaming.price_upsert import merge_batch, read_current
 from tests.conftest import data_dir
 
@@ -70,3 +70,20 @@ def test_joined_downloads_are_invalid(spark):
 def test_only_whole_json_payloads_count(spark, payload, ok):
     row = spark.createDataFrame([(payload,)], "payload string").select(events.payload_ok().alias("ok"))
     assert row.first().ok is ok
+
+
+def test_price_stream_keeps_only_the_last_staged_batch(spark, tmp_path):
+    prices = read_table(spark, data_dir("sf0.001"), "daily_prices").repartition(40)
+    prices.write.parquet(str(tmp_path / "source/daily_prices.parquet"))
+    price_upsert.start(spark, str(tmp_path / "source"), str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(list((tmp_path / "table/staging").glob("*/try=*"))) == 1 < len(list((tmp_path / "checkpoint/commits").glob("[0-9]*")))
+    current = market.current_bars(spark, data_dir("sf0.001")).select(*price_upsert.OUTPUT)
+    assert read_current(spark, str(tmp_path / "table")).exceptAll(current).isEmpty()
+
+
+def test_rows_of_some_run_dates(spark, tmp_path):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), None]
+    rows = spark.createDataFrame([(k, day) for k, day in enumerate(days)], "k long, snapshot_date date")
+    rows.write.partitionBy("snapshot_date").parquet(str(tmp_path / "table"))
+    read = lambda *some: {r.k for r in read_dates(spark, str(tmp_path / "table"), rows.schema, some).collect()}
+    assert (read(days[0]), read(*days[1:]), read(dt.date(2025, 1, 1)), read()) == ({0}, {1, 2}, set(), set())

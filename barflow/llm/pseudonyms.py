@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
+from bisect import bisect_left
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import cache
 from math import isqrt
 
 import pyarrow as pa
@@ -20,13 +23,27 @@ from barflow.sources.tables import read_table
 
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # to 2099-12-31
-KINDS = ("card", "phone", "address", "date", "email")
-RESULT = "struct<text: string, card: int, phone: int, address: int, date: int, email: int>"
+KINDS = ("card", "phone", "address", "date", "email", "iban", "ssn")
+RESULT = f"struct<text: string, {', '.join(f'{kind}: int' for kind in KINDS)}>"
+# Length of an international bank account number, by country.
+IBAN_LENGTH = {
+    "AE": 23, "AT": 20, "BE": 16, "BG": 22, "BR": 29, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20,
+    "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27,
+    "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24,
+    "SA": 24, "SE": 24, "SI": 19, "SK": 24, "TR": 26, "UA": 29,
+}
+# Telephone country codes: 1 and 7, those of two digits, and all others of three.
+COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}")
 PATTERN = re.compile(r"""
     (?<![\w@.+-])(?P<email>[A-Za-z0-9][A-Za-z0-9._+-]*)(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)
-  | (?<![\w+])(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\w)
-  | (?<!\w)(?P<phone>\+\d{1,3}[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{4})(?!\w)
+  | (?<![\w+])(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}|(?<![./])\d{1,2}/\d{1,2}/\d{4})(?!\w)
+  | (?<![\w.-])(?P<ssn>\d{3}-\d\d-\d{4})(?!\w|[.-]\d)
+  | (?<!\w)(?P<phone>\+\d{1,3}[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{4}
+      | \+[2-9]\d(?:[ .-]?\(?\d{1,5}\)?)(?:[ .-]?\d{2,5}){1,5}
+      | \(\d{3}\)[ ]?\d{3}-\d{4}
+      | (?<![.-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![.-]\d))(?!\w)
+  | (?<!\w)(?P<iban>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]){11,27})
   | (?<![\w+])(?P<card>\d(?:[ -]?\d){12,18})(?!\w)
 """, re.VERBOSE | re.ASCII)
 
@@ -84,6 +101,22 @@ def card_span(run: str, inner: bool = False) -> tuple[int, int] | None:
     return next((x for x in sorted(parts, key=lambda x: x[0] - x[1]) if valid(run[slice(*x)])), None)
 
 
+def iban_check(country: str, account: str) -> str:
+    """The two digits that complete a bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country) + '00') % 97:02}"
+
+
+def iban_end(text: str, start: int) -> int | None:
+    """Where the valid bank account number that begins at start ends; it may stand in groups."""
+    at, number = start, ""
+    wanted = IBAN_LENGTH.get(text[start:start + 2], 0)
+    while len(number) < wanted and at < len(text):
+        number += text[at].strip()
+        at += 1
+    whole = wanted and len(number) == wanted and not re.match(r"\w", text[at:at + 1]) and re.fullmatch("[A-Z0-9]+", number)
+    return at if whole and iban_check(number[:2], number[4:]) == number[2:4] else None
+
+
 def replace_values(text: str, new: Callable[[str, str], str | None]) -> str:
     """text with each value that PATTERN finds replaced by new(kind, value), unless that is None."""
     out, done, at, tried = [], 0, 0, 0
@@ -95,6 +128,11 @@ def replace_values(text: str, new: Callable[[str, str], str | None]) -> str:
                 tried, at = max(tried, end), start + len(re.match(r"\d+", match[0])[0])
                 continue
             start, end = start + span[0], start + span[1]
+        if match.lastgroup == "iban":
+            end = iban_end(text, start)
+            if end is None:
+                at = start + 4
+                continue
         value, at = new(match.lastgroup, text[start:end]), end
         if value is not None:
             out += text[done:start], value
@@ -108,7 +146,32 @@ def _refilled(pattern: str, digits: str) -> str:
     return "".join(next(new) if c.isdigit() else c for c in pattern)
 
 
-def _email(local: str, move: Callable[[int, int], int]) -> str:
+@cache
+def _dates_written(day_digits: int, month_digits: int, late: bool) -> list[date]:
+    """The dates whose day and month have so many digits (2: with a leading zero too, if both are 2), if late only days after the 12th."""
+    padded = day_digits == month_digits == 2
+    days = (FIRST_DAY + timedelta(k) for k in range(DAYS))
+    return [d for d in days if (padded or (len(str(d.day)), len(str(d.month))) == (day_digits, month_digits)) and (d.day > 12 or not late)]
+
+
+def _slash_date(value: str, move: Callable[[int, int], int]) -> str | None:
+    """Dates with a part of one digit, or with the month first, which only a day after the 12th tells: they stay so."""
+    first, second, year = value.split("/")
+    month_first = int(second) > 12
+    day, month = (second, first) if month_first else (first, second)
+    dates = _dates_written(len(day), len(month), month_first)
+    try:
+        number = bisect_left(dates, wanted := date(int(year), int(month), int(day)))
+    except ValueError:
+        return None
+    if number == len(dates) or dates[number] != wanted:
+        return None
+    new = dates[move(number, len(dates))]
+    day, month = str(new.day).zfill(len(day)), str(new.month).zfill(len(month))
+    return f"{month}/{day}/{new.year}" if month_first else f"{day}/{month}/{new.year}"
+
+
+def _same_shape(local: str, move: Callable[[int, int], int]) -> str:
     """Letters become letters and digits digits, read as one number of mixed base."""
     bases = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in local]
     value, size = 0, 1
@@ -127,19 +190,34 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     move = lambda number, size: permute(number, size, key, kind, back)
     digits = "".join(c for c in value if c.isdigit())
     if kind == "email":
-        return _email(value, move)
+        return _same_shape(value, move)
+    if kind == "iban":
+        number = value.replace(" ", "")
+        account = _same_shape(number[4:], move)
+        new = iter(number[:2] + iban_check(number[:2], account) + account)
+        return "".join(c if c == " " else next(new) for c in value)
+    if kind == "ssn":
+        area, group, serial = map(int, value.split("-"))
+        if area in (0, 666) or area > 899 or not group or not serial:
+            return None
+        area, rest = divmod(move(((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1, 898 * 99 * 9999), 99 * 9999)
+        return f"{area + 1 + (area >= 665):03}-{rest // 9999 + 1:02}-{rest % 9999 + 1:04}"
     if kind == "card":
         if check_digit(digits[:-1]) != digits[-1]:
             return None
         body = digits[0] + str(move(int(digits[1:-1]), 10 ** (len(digits) - 2))).zfill(len(digits) - 2)
         return _refilled(value, body + check_digit(body))
     if kind == "phone":
-        return _refilled(value, digits[:-10] + str(move(int(digits[-10:]), 10 ** 10)).zfill(10))
+        stays = max(len(digits) - 10, len(COUNTRY_CODE.match(digits)[0])) if value[0] == "+" else 0
+        own = len(digits) - stays
+        return _refilled(value, digits[:stays] + str(move(int(digits[stays:]), 10 ** own)).zfill(own)) if 7 <= own <= 10 else None
     if kind == "address":
         parts = [int(x) for x in value.split(".")]
         if max(parts) > 255 or any(len(x) > 1 and x[0] == "0" for x in value.split(".")):
             return None
         return ".".join(map(str, move(int.from_bytes(bytes(parts), "big"), 1 << 32).to_bytes(4, "big")))
+    if "/" in value and (len(value) < 10 or int(value[3:5]) > 12):
+        return _slash_date(value, move)
     year_first = value[4] == "-"
     year, month, day = (digits[:4], digits[4:6], digits[6:]) if year_first else (digits[4:], digits[2:4], digits[:2])
     try:
@@ -155,9 +233,13 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
 def pseudonymised(text: Column | str, key: str) -> Column:
     """A text with its personal values replaced, and how many of each kind were.
 
-    Kinds: card numbers with a right check digit, phone numbers with a country code (which stays),
-    IPv4 addresses, dates from 1900 to 2099 as yyyy-mm-dd, dd.mm.yyyy or dd/mm/yyyy, and the local
-    part of e-mail addresses. Invalid values stay. A null text stays null, with no replacements.
+    Kinds: card numbers with a right check digit; phone numbers with a country code (which stays) or in
+    the North American forms without one; IPv4 addresses; dates from 1900 to 2099 as yyyy-mm-dd,
+    dd.mm.yyyy, d/m/yyyy or m/d/yyyy; the local part of e-mail addresses; bank account numbers (IBAN)
+    with right check digits; and US social security numbers. A date such as 3/4/1990 counts as day
+    first. One with a part of a single digit, or with the month first, is linked only with dates
+    written the same way. Invalid values stay. A null text stays null and an empty one empty, with no
+    replacements.
     """
     secret = hashlib.blake2b(key.encode(), digest_size=32).digest()
 
@@ -186,11 +268,15 @@ def pseudonymised(text: Column | str, key: str) -> Column:
 def pseudonymise_documents(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with pseudonyms, and the number of replaced values by kind, for every document.
 
-    docs needs doc_id and text; other columns are ignored.
+    docs needs doc_id and text; other columns are ignored. Each row gives a row, so repeated ones stay.
     """
     return docs.select("doc_id", pseudonymised("text", key).alias("new")).select("doc_id", "new.*")
 
 
 def private_values(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with their personal values replaced under the key in barflow.pseudonym.key."""
-    return pseudonymise_documents(read_table(spark, root, "documents"), key=spark.conf.get("barflow.pseudonym.key", "demonstration key"))
+    """All documents with their personal values replaced under the key in barflow.pseudonym.key.
+
+    Without that setting a random key is drawn: values stay linked within the result, but with no other run's.
+    """
+    key = spark.conf.get("barflow.pseudonym.key", None) or secrets.token_hex(32)
+    return pseudonymise_documents(read_table(spark, root, "documents"), key)

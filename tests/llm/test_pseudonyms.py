@@ -44,6 +44,37 @@ def test_cards_beside_other_numbers(text, wanted):
     assert replace_values(text, lambda kind, value: f"<{kind}>") == wanted
 
 
+@pytest.mark.parametrize("text,wanted", [
+    ("call +44 20 7946 0958 now", "call <phone> now"),
+    ("+49 30 901820, +33 1 23 45 67 89", "<phone>, <phone>"),
+    ("(555) 010-7788 or 555-010-7788 or 555.010.7788", "<phone> or <phone> or <phone>"),
+    ("part 1-555-010-7788-2, 555-010.7788", "part 1-555-010-7788-2, 555-010.7788"),
+    ("GB29 NWBK 6016 1331 9268 19 AS OF TODAY", "<iban> AS OF TODAY"),
+    ("DE89370400440532013000. DE88370400440532013000", "<iban>. DE88370400440532013000"),
+    ("ssn 123-45-6789, 000-45-6789, 123-45-6789-1", "ssn <ssn>, 000-45-6789, 123-45-6789-1"),
+    ("3/14/1990, 03/14/1990, 14/3/1990, 14/14/1990, 2/30/1990", "<date>, <date>, <date>, 14/14/1990, 2/30/1990"),
+])
+def test_written_in_many_ways(text, wanted):
+    assert replace_values(text, lambda kind, value: pseudonym(kind, value, KEY) and f"<{kind}>") == wanted
+
+
+@pytest.mark.parametrize("kind,value", [
+    ("phone", "+44 20 7946 0958"), ("phone", "+49 30 901820"), ("phone", "(555) 010-7788"), ("ssn", "667-01-0001"), ("ssn", "665-99-9999"),
+    ("iban", "GB29 NWBK 6016 1331 9268 19"), ("iban", "DE89370400440532013000"), ("date", "3/14/1990"), ("date", "12/14/1990"), ("date", "1/2/1990"), ("date", "14/3/1990"),
+])
+def test_pseudonyms_are_found_again_and_lead_back(kind, value):
+    new = pseudonym(kind, value, KEY)
+    shape = lambda x: re.sub(r"\d", "9", re.sub("[A-Z]", "A", x))
+    assert new != value and shape(new) == shape(value)
+    assert replace_values(new, lambda found, text: pseudonym(found, text, KEY, back=True)) == value
+
+
+def test_phone_numbers_are_linked_across_spellings():
+    digits = lambda value: re.sub(r"\D", "", pseudonym("phone", value, KEY))[-10:]
+    assert len({digits(x) for x in ("+1 555 010 7788", "+15550107788", "(555) 010-7788", "555.010.7788")}) == 1
+    assert digits("+44 20 7946 0958") == digits("+442079460958")
+
+
 def test_documents(spark):
     rows = odd_rows() + [
         (50, "card 4111 1111 1111 1111, again 4111111111111111; not 4111111111111112; ip 10.0.0.7, 300.1.1.1; on 2023-02-30 and 2023-02-28"),

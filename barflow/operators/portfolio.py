@@ -1,9 +1,9 @@
 """The mix of a market's series whose value swings least.
 
 Centred returns make a series a point in a space of at most 3,653 days, and the variance of a mix is
-its squared distance from zero. Wolfe's method finds the nearest mix from few points; Spark holds all
+its squared distance from zero. An active-set method finds the nearest mix from few points; Spark holds all
 series and names those that would still lower the variance. The driver keeps only series that carry
-weight, at most one more than there are days, and the few that were named last.
+weight, at most one more than there are days, and about as many that were named last.
 """
 
 from __future__ import annotations
@@ -17,41 +17,91 @@ from barflow.session import run_folder
 
 HISTORY_MONTHS = 120
 FETCHED = 64
+# Points that join a mix at once, at least.
+JOINING = 32
 # How far the standard deviation of a mix may lie above the smallest possible one.
 TOLERANCE = 1e-6
 
 
-def least_norm_weights(points: np.ndarray, tolerance: float = TOLERANCE) -> np.ndarray:
-    """Weights, none negative and 1 together, of the mix of points (rows) that lies nearest to zero."""
-    products = points @ points.T
-    used = [int(np.argmin(np.diag(products)))]
-    weights, before = np.ones(1), np.inf
+def least_norm_weights(points: np.ndarray, tolerance: float = TOLERANCE, start: np.ndarray | None = None) -> np.ndarray:
+    """Weights, none negative and 1 together, of the mix of points (rows) that lies nearest to zero.
+
+    ``start`` holds weights to go on from. Every point gets a tiny axis of its own, far below the tolerance, so that
+    copies have one best mix too. Points that would bring the mix nearer join many at once, and those
+    that get no weight leave again.
+    """
+    own = tolerance ** 2 / 16
+    if start is None:
+        start = np.zeros(len(points))
+        start[np.argmin(np.einsum("ij,ij->i", points, points))] = 1.0
+
+    def level_of(weights: np.ndarray) -> float:
+        mix = weights @ points
+        return float(mix @ mix) + own * float(weights @ weights)
+
+    weights, level = start, level_of(start)
+    while True:
+        mix = weights @ points
+        with_mix, square = points @ mix, float(mix @ mix)
+        if square <= tolerance ** 2 or square - with_mix.min() <= tolerance * square ** 0.5:
+            return weights
+        used = np.flatnonzero(weights)
+        room = max(min(max(len(used), JOINING), points.shape[1] + 1 - len(used)), 1)
+        others = np.flatnonzero((weights == 0) & (with_mix < level))
+        used = np.append(used, others[np.argsort(with_mix[others])[:room]])
+        chosen = points[used]
+        products = chosen @ chosen.T + own * np.eye(len(used))
+        products = products * (len(used) / np.trace(products)) + 1.0
+        for mix_of in (_quick_mix, _careful_mix):
+            found = np.zeros(len(points))
+            found[used] = mix_of(products, weights[used])
+            if (reached := level_of(found)) < level:
+                break
+        else:
+            return weights  # no more than rounding is left
+        weights, level = found, reached
+
+
+def _quick_mix(products: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A mix of points with these inner products: what would get a negative weight is dropped together.
+
+    This takes few steps, but may end at a worse mix than the given one.
+    """
+    kept = np.arange(len(weights))
+    while True:
+        target = np.linalg.solve(products[np.ix_(kept, kept)], np.ones(len(kept)))
+        if (target > 0).all():
+            found = np.zeros(len(weights))
+            found[kept] = target / target.sum()
+            return found
+        kept = kept[target > 0]
+
+
+def _careful_mix(products: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A better mix than the given one: goes towards the best and drops only what reaches zero first."""
+    kept = np.ones(len(weights), bool)
     while True:
-        with_mix = products[:, used] @ weights
-        square = max(float(weights @ with_mix[used]), 0.0)
-        nearest = int(np.argmin(with_mix))
-        if square >= before or nearest in used or square <= tolerance ** 2 or square - with_mix[nearest] <= tolerance * square ** 0.5:
-            return np.bincount(used, weights, len(points))
-        before = square
-        used.append(nearest)
-        weights = np.append(weights, 0.0)
+        inverse = np.zeros_like(products)
+        inverse[np.ix_(kept, kept)] = np.linalg.inv(products[np.ix_(kept, kept)])
+        exact = True
         while True:
-            # The nearest mix if weights could be negative; go towards it until a weight reaches zero.
-            system = np.ones((len(used) + 1, len(used) + 1))
-            system[:-1, :-1] = products[np.ix_(used, used)]
-            system[-1, -1] = 0.0
-            target = np.linalg.lstsq(system, np.append(np.zeros(len(used)), 1.0), rcond=None)[0][:-1]
-            falling = target <= 0
+            target = np.where(kept, inverse.sum(axis=1), 0.0)
+            target /= target.sum()
+            falling = kept & (target <= 0)
             if not falling.any():
-                weights = target / target.sum()
-                break
-            steps = np.full(len(used), np.inf)
+                if exact:
+                    return target
+                weights = target
+                break  # once more, without the rounding of the updates
+            steps = np.full(len(weights), np.inf)
             steps[falling] = weights[falling] / np.maximum(weights[falling] - target[falling], 1e-300)
-            out = int(np.argmin(steps))
-            weights = np.maximum(weights + steps[out] * (target - weights), 0.0)
-            weights = np.delete(weights, out)
-            weights /= weights.sum()
-            del used[out]
+            out = steps <= steps.min()
+            weights = np.where(out, 0.0, np.maximum(weights + steps.min() * (target - weights), 0.0))
+            kept &= ~out
+            if steps.min() == 0:
+                break
+            inverse -= inverse[:, out] @ np.linalg.solve(inverse[np.ix_(out, out)], inverse[out])
+            exact = False
 
 
 def centred_returns(bars: DataFrame, days: np.ndarray, key: str = "symbol", order: str = "date") -> DataFrame:
@@ -100,19 +150,24 @@ def least_variance_mix(bars: DataFrame, key: str = "symbol", order: str = "date"
     centred_returns(bars, days, key, order).write.parquet(folder)
     series = spark.read.parquet(folder)
 
-    names, points = [], np.empty((0, len(days) - 1))
-    weights = np.empty(0)
-    better = series.orderBy("volatility", key)
-    while new := [r for r in better.limit(fetched).collect() if r[key] not in names]:
-        names += [r[key] for r in new]
-        points = np.concatenate([points, np.array([r["returns"] for r in new])])
-        weights = least_norm_weights(points, tolerance / 2)
+    names, points, weights = np.empty(0, object), np.empty((0, len(days) - 1)), np.empty(0)
+    better, before = series.orderBy("volatility", key), np.inf
+    while True:
+        # As many again as carry weight, so that few passes over all series do.
+        table = better.select(key, "returns").limit(max(fetched, len(names))).toArrow()
+        fresh = ~np.isin(table[key].to_numpy(), names)
+        if not fresh.any():
+            break
+        new = table["returns"].combine_chunks().flatten().to_numpy().reshape(-1, len(days) - 1)[fresh]
+        names, points = np.append(names, table[key].to_numpy()[fresh]), np.concatenate([points, new])
+        weights = least_norm_weights(points, tolerance / 2, np.append(weights, np.zeros(len(new))) if len(weights) else None)
         used = np.flatnonzero(weights)
-        names, points, weights = [names[k] for k in used], points[used], weights[used]
+        names, points, weights = names[used], points[used], weights[used]
         mix = weights @ points
         deviation = float(np.sqrt(mix @ mix))
-        if deviation <= tolerance:
+        if deviation <= tolerance or deviation >= before:
             break
+        before = deviation
         with_mix = F.aggregate(F.zip_with("returns", F.lit(mix), lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
         better = (series.withColumn("with_mix", with_mix)
                   .where(F.col("with_mix") < deviation * (deviation - tolerance)).orderBy("with_mix", key))

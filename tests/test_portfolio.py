@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from itertools import combinations
 
 import numpy as np
@@ -102,3 +103,16 @@ def test_many_points_on_few_axes():
     mix = weights @ points
     assert weights.min() >= 0 and abs(weights.sum() - 1) < 1e-9
     assert mix @ mix - (points @ mix).min() <= 2e-6 * max(np.linalg.norm(mix), 1e-6)
+
+
+def test_hundreds_of_series_share_the_weight():
+    random = np.random.default_rng(4)
+    points = random.normal(0, 1, (1000, 1500)) * random.uniform(0.01, 0.03, (1000, 1)) / 1500 ** 0.5
+    began = time.process_time()
+    weights = least_norm_weights(points)
+    assert time.process_time() - began < 30  # a full solution per series that joins takes minutes
+    mix = weights @ points
+    assert (weights > 0).sum() > 500 and weights.min() >= 0 and abs(weights.sum() - 1) < 1e-9
+    assert mix @ mix - (points @ mix).min() <= 1e-6 * np.linalg.norm(mix)
+    again = least_norm_weights(points[::-1], start=weights[::-1])
+    assert np.abs(again[::-1] - weights).max() < 1e-9

@@ -1,10 +1,12 @@
 """Landed-file parsing, validation and cleaning on small files built here."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from barflow.functions.keys import decode_key, trusted_key
+from barflow.functions.parsing import parse_iso_date, strip_cr
 from barflow.plans import features
 from barflow.sources import landing
 
@@ -106,3 +108,17 @@ def test_rerun_hides_output_of_a_file_that_became_invalid(spark, tmp_path):
     status = clean_lines_to_trusted(spark, cut, out).collect()
     assert [(r.version_id, r.status_code) for r in status] == [(2, 500)]
     assert trusted.read_trusted_rows(spark, out).count() == 0
+
+
+def test_lines_are_sorted_once(spark):
+    lines = _lines(spark, [(1, "landing/01-07-2025/raw_AAA.csv", T0, [*HEADER, "2025-06-30,1,1,1,1,5"])])
+    plan = landing.annotate_lines(lines, current_only=False)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_dates_and_carriage_returns(spark):
+    texts = ["2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "2024-1-01", "2024-01-01 ", None]
+    dates = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_date("t").alias("d")).collect()
+    assert [r.d for r in dates] == [dt.date(2024, 2, 29), None, None, dt.date(1, 1, 1), None, None, None]
+    lines = spark.createDataFrame([("a\r",), ("a\rb",), ("a",), (None,)], "t string").select(strip_cr("t").alias("x")).collect()
+    assert [r.x for r in lines] == ["a", "a\rb", "a", None]

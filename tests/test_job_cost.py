@@ -3,6 +3,8 @@
 import datetime as dt
 
 from barflow.plans import features
+from barflow.streaming import landing_stream
+from tests.conftest import data_dir
 
 
 def test_features_sort_each_series_once(spark):
@@ -10,3 +12,13 @@ def test_features_sort_each_series_once(spark):
     bars = spark.createDataFrame([("A", day, 1.0, 5)], "symbol string, date date, close double, volume long")
     plan = features.feature_frame(bars)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1
+
+
+def _files_per_run_date(table) -> set[int]:
+    return {len(list(day.glob("batch_id=*/*.parquet"))) for day in table.glob("snapshot_date=*")}
+
+
+def test_landing_stream_stores_one_status_file_per_run_date_and_no_lines(spark, tmp_path):
+    landing_stream.start(spark, data_dir("sf0.1"), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert _files_per_run_date(tmp_path / "out/status") == {1}
+    assert "line" not in spark.read.parquet(f"{tmp_path}/out/arrived").columns

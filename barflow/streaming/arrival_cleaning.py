@@ -4,8 +4,8 @@ Notifications stream in; malformed payloads are counted per batch and
 skipped.  Each record for a landing CSV key names a version (hexadecimal
 ``versionId``).  Versions already recorded are not cleaned again, so
 redeliveries and repeated records trigger once.  Triggered versions are looked
-up in the landed lines of the run dates that their keys name (a semi-join on
-``version_id``, broadcast by AQE when the batch is small), cleaned one file each, and recorded in the versioned
+up in the landed lines of the run dates that their keys name (a semi-join with
+the batch's few keys and versions, which are broadcast), cleaned one file each, and recorded in the versioned
 trusted sink, where the newest landed triggered version of a key provides its
 trusted rows.
 """
@@ -38,7 +38,7 @@ def start(spark: SparkSession, source_root: str, lines: DataFrame, out_root: str
             done, (triggered.object_key == done.object_key) & triggered.version_id.eqNullSafe(done.version_id),
             "left_anti")
         nearby = lines.where(F.col("snapshot_date").isin([day for day in dates if day]) | F.col("snapshot_date").isNull())
-        picked = nearby.join(triggered, ["object_key", "version_id"], "left_semi")
+        picked = nearby.join(F.broadcast(triggered), ["object_key", "version_id"], "left_semi")
         clean_versions(spark, picked, out_root, batch_id, triggered)
 
     writer = (table_stream(spark, source_root, "arrival_events").writeStream
